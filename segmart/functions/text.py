@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from segmart.functions.columns import col_of
 
@@ -29,7 +30,7 @@ def text_tokens(text: str | Column) -> Column:
     return F.split(col_of(text), "\r\n|[\r\n ]", -1)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc_lower(s: pd.Series) -> pd.Series:
     """Unicode NFC form, then full Unicode lower case (Arrow-batched)."""
     return s.str.normalize("NFC").str.lower()

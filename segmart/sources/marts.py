@@ -86,4 +86,5 @@ def read_mart_json(spark: SparkSession, path: str, key: str = "id",
     sparse JSON forms are restored, then returned as ``array<double>``.
     """
     df = spark.read.schema(mart_json_schema(key, vector)).option("mode", "FAILFAST").json(path)
-    return df.select(F.col(key), vector_to_array(F.col(vector)).alias(out))
+    v = F.col(vector)
+    return df.select(F.col(key), F.when(v.isNotNull(), vector_to_array(v)).alias(out))
