@@ -65,10 +65,22 @@ def clustering_points(mart: DataFrame, dims: int = 11, key: str = "id",
                       vector: str = MART_VECTOR, out: str = "features") -> DataFrame:
     """The usable mart rows, decoded, one per id: the input of every clustering job.
 
-    Rows of the mart that share an id are copies, so keeping one per id loses nothing.
+    Rows of the mart that share an id are copies, so keeping one per id loses
+    nothing.  The rows are hash-partitioned by key into a fixed number of
+    partitions (``spark.sql.shuffle.partitions``, which adaptive execution does
+    not coalesce when it is asked for explicitly) and sorted by key inside each,
+    so a seeded fit sees the same partitions in the same order on every run,
+    cached or not.
     """
     ok = mart.where(quarantine_reason(F.col(vector), dims).isNull())
-    return decode_mart(ok, key, vector, out, strict=False).dropDuplicates([key])
+    decoded = decode_mart(ok, key, vector, out, strict=False)
+    return (decoded.repartition(fixed_partitions(mart.sparkSession), key)
+            .dropDuplicates([key]).sortWithinPartitions(key))
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
 
 
 def mart_json_schema(key: str = "id", vector: str = MART_VECTOR) -> T.StructType:

@@ -26,7 +26,8 @@ MISSING_TOKENS = ["", "NA", "nan", "null", "unknown", "-"]
 
 def split_fields(text: Column) -> Column:
     """The fields of one line, quotes removed."""
-    raw = F.split(text, TAB_OUTSIDE_QUOTES, -1)
+    raw = F.when(F.instr(text, '"') == 0, F.split(text, "\t", -1)).otherwise(
+        F.split(text, TAB_OUTSIDE_QUOTES, -1))
     return F.transform(
         raw,
         lambda f: F.when(
@@ -55,51 +56,60 @@ def measure_outcome(field: Column) -> Column:
     )
 
 
+BOUND_FIELDS = ["code", "creator", "created_t", "last_modified_t", "product_name"] + DUMP_HEADER_MEASURES
+
+
+def _pos_col(name: str) -> str:
+    return "_pos_" + name.replace("-", "_")
+
+
 def split_lines(lines: DataFrame, file: str = "file", line_no: str = "line_no",
                 line: str = "line") -> DataFrame:
-    """(file, line_no, line, fields, header) for every data line that is not empty."""
+    """(file, line_no, line, fields, n_header, _pos_*) for every data line that is not empty.
+
+    The header of each file is parsed once; the position of every declared
+    column in it is resolved on that small table, not per line.
+    """
     text = strip_cr(F.col(line))
     parsed = lines.select(
         F.col(file).alias("file"), F.col(line_no).alias("line_no"), F.col(line).alias("line"),
         text.alias("_text"),
     )
+    header = split_fields(F.col("_text"))
     headers = parsed.where(F.col("line_no") == 1).select(
-        "file", split_fields(F.col("_text")).alias("header"))
+        "file", F.size(header).alias("n_header"),
+        *[F.array_position(header, F.lit(n)).cast("int").alias(_pos_col(n)) for n in BOUND_FIELDS])
     data = parsed.where((F.col("line_no") > 1) & (F.col("_text") != "")).withColumn(
         "fields", split_fields(F.col("_text"))).drop("_text")
     return attach_small(data, headers, ["file"], salt_by=["line_no"])
 
 
-def field(name: str) -> Column:
-    """The field under header column ``name`` (NULL when the header lacks it)."""
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
-
-
 def good_and_quarantined(split: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ok = F.size("fields") == F.size("header")
+    """(lines with their header's field count, bound to named raw fields; quarantined lines)."""
+    ok = F.size("fields") == F.col("n_header")
     quarantined = split.where(~ok).select(
         "file", "line_no", "line",
-        F.size("fields").alias("n_fields"), F.size("header").alias("n_expected"))
-    return split.where(ok), quarantined
+        F.size("fields").alias("n_fields"), F.col("n_header").alias("n_expected"))
+    good = split.where(ok).select(
+        "file", "line_no",
+        *[F.when(F.col(_pos_col(n)) > 0, F.element_at("fields", F.col(_pos_col(n)))).alias(n)
+          for n in BOUND_FIELDS])
+    return good, quarantined
 
 
 def typed_rows(good: DataFrame) -> DataFrame:
     """Data lines in the declared types: text (empty as NULL), times, measures as double."""
     def text(name):
-        v = field(name)
-        return F.when(v != "", v)
+        return F.when(F.col(name) != "", F.col(name)).alias(name)
 
     def seconds(name):
-        return F.timestamp_seconds(field(name).try_cast("bigint"))
+        return F.timestamp_seconds(F.col(name).try_cast("bigint")).alias(name)
 
     cols = [
-        F.col("file"), F.col("line_no"),
-        text("code").alias("code"), text("creator").alias("creator"),
-        seconds("created_t").alias("created_t"), seconds("last_modified_t").alias("last_modified_t"),
-        text("product_name").alias("product_name"),
+        F.col("file"), F.col("line_no"), text("code"), text("creator"),
+        seconds("created_t"), seconds("last_modified_t"), text("product_name"),
     ]
-    cols += [parse_measure(field(h)).alias(m) for h, m in zip(DUMP_HEADER_MEASURES, MEASURES)]
+    cols += [parse_measure(F.col(f"`{h}`")).alias(m) for h, m in zip(DUMP_HEADER_MEASURES, MEASURES)]
     return good.select(*cols)
 
 
@@ -107,7 +117,7 @@ def cast_failures(good: DataFrame) -> DataFrame:
     """Per measure column (header spelling): missing, parsed and failed field counts."""
     aggs = []
     for j, h in enumerate(DUMP_HEADER_MEASURES):
-        o = measure_outcome(field(h))
+        o = measure_outcome(F.col(f"`{h}`"))
         aggs += [F.count(F.when(o == k, 1)).alias(f"{k}_{j}") for k in ("missing", "parsed", "failed")]
     one = good.agg(*aggs)
     return one.select(F.inline(F.array(*[
