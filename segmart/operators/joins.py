@@ -1,7 +1,8 @@
 """Joining a small, data-derived side (cluster statistics, run orderings).
 
-The small side is broadcast only after its row count has been measured
-against a bound.  Beyond the bound it is replicated over a number of salts and
+The small side is computed once and fetched only up to a bound of rows; if it
+fits, those rows are broadcast (as a broadcast join would collect them
+anyway).  Beyond the bound it is replicated over a number of salts and
 joined with a shuffle, so that no single key (one run, one cluster) lands in
 one task however many rows it covers.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A side at or below this many rows is broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_ROWS = 100_000
 DEFAULT_SALTS = 64
 
 
@@ -33,9 +34,11 @@ def attach_small(
     over ``salts`` tasks when ``small`` is too large to broadcast.
     """
     on = list(on)
-    n_small = small.count()
-    if n_small <= max_rows:
-        return big.join(F.broadcast(small), on, how)
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        spark = big.sparkSession
+        local = spark.createDataFrame(rows, small.schema)
+        return big.join(F.broadcast(local), on, how)
     salt_cols = [F.col(c) if isinstance(c, str) else c for c in (salt_by or big.columns)]
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salts)))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -167,3 +167,77 @@ SELECT code, creator, created_t, last_modified_t,
 FROM product_dump
 WHERE last_modified_t IS NOT NULL AND last_modified_t < created_t
 """
+
+
+KEY_VIOLATIONS_SQL = """
+SELECT code, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_distinct
+FROM (SELECT code, creator, created_t, last_modified_t, product_name, brands, categories_tags, countries_tags, ingredients_text, nutriscore_grade, completeness, energy_kcal_100g, energy_100g, fat_100g, saturated_fat_100g, carbohydrates_100g, sugars_100g, proteins_100g, salt_100g, sodium_100g, count(*) AS c FROM product_dump GROUP BY ALL) t
+GROUP BY code HAVING sum(c) > 1
+"""
+
+STREAMING_DUMP_INGEST_SQL = r"""
+SELECT regexp_replace(code, '^\s+|\s+$', '', 'g') AS code, max(last_modified_t) AS last_modified_t,
+       count(*) AS n_versions
+FROM (SELECT DISTINCT * FROM product_dump
+      WHERE NOT coalesce(last_modified_t < created_t, false)) t
+GROUP BY 1
+"""
+
+DUMP_LATEST_VERSION_SQL = r"""
+SELECT code, last_modified_t, product_name, n_versions FROM (
+  SELECT regexp_replace(code, '^\s+|\s+$', '', 'g') AS code, last_modified_t, product_name,
+         count(*) OVER w AS n_versions,
+         row_number() OVER (w ORDER BY last_modified_t DESC NULLS LAST, created_t DESC NULLS LAST,
+           creator DESC NULLS LAST, product_name DESC NULLS LAST, brands DESC NULLS LAST,
+           categories_tags DESC NULLS LAST, countries_tags DESC NULLS LAST,
+           ingredients_text DESC NULLS LAST, nutriscore_grade DESC NULLS LAST, completeness DESC NULLS LAST, energy_kcal_100g DESC NULLS LAST, energy_100g DESC NULLS LAST, fat_100g DESC NULLS LAST, saturated_fat_100g DESC NULLS LAST, carbohydrates_100g DESC NULLS LAST, sugars_100g DESC NULLS LAST, proteins_100g DESC NULLS LAST, salt_100g DESC NULLS LAST, sodium_100g DESC NULLS LAST) AS rn
+  FROM (SELECT DISTINCT * FROM product_dump) d
+  WINDOW w AS (PARTITION BY regexp_replace(code, '^\s+|\s+$', '', 'g'))
+) WHERE rn = 1
+"""
+
+
+def _profile_sql(table: str, with_rows: bool, with_zero: bool, with_negative: bool) -> str:
+    parts = []
+    for c in MEASURES:
+        x = f"CAST({c} AS DOUBLE)".format(c=c)
+        cols = [f"'{c}' AS column_name".format(c=c)]
+        if with_rows:
+            cols.append("count(*) AS n_rows")
+        cols += [f"count(*) FILTER (WHERE {x} IS NULL) AS n_null".format(x=x),
+                 f"count(*) FILTER (WHERE isnan({x})) AS n_nan".format(x=x)]
+        if with_zero:
+            cols.append(f"count(*) FILTER (WHERE {x} = 0) AS n_zero".format(x=x))
+        cols.append(f"count(*) FILTER (WHERE isinf({x})) AS n_inf".format(x=x))
+        if with_negative:
+            cols.append(f"count(*) FILTER (WHERE isfinite({x}) AND {x} < 0) AS n_negative".format(x=x))
+        fin = f"CASE WHEN isfinite({x}) THEN {x} END".format(x=x)
+        cols += [f"min({fin}) AS min".format(fin=fin), f"max({fin}) AS max".format(fin=fin),
+                 f"avg({fin}) AS mean".format(fin=fin)]
+        parts.append("SELECT " + ", ".join(cols) + f" FROM {table}".format(table=table))
+    return "\nUNION ALL ".join(parts)
+
+
+DUMP_MEASURE_PROFILE_SQL = _profile_sql("product_dump", True, False, True)
+TABLE_MEASURE_PROFILE_SQL = _profile_sql("food_measures", False, True, False)
+
+
+def _gt(a: str, b: str) -> str:
+    return f"({a} > {b} AND NOT isnan({a}) AND NOT isnan({b}))".format(a=a, b=b)
+
+
+def _any_sql(conds) -> str:
+    return " OR ".join(f"coalesce({c}, false)".format(c=c) for c in conds)
+
+
+NUTRIENT_CONSISTENCY_SQL = " UNION ALL ".join(
+    f"SELECT '{rule}' AS rule, count(*) FILTER (WHERE {cond}) AS n_rows FROM product_dump".format(rule=rule, cond=cond)
+    for rule, cond in [
+        ("nonfinite", _any_sql([f"NOT isfinite({c})".format(c=c) for c in MEASURES])),
+        ("negative", _any_sql([f"isfinite({c}) AND {c} < 0".format(c=c) for c in MEASURES])),
+        ("over_100g", _any_sql([_gt(c, "100") for c in PER_100G])),
+        ("energy_range", _any_sql([_gt("energy_kcal_100g", "900"), _gt("energy_100g", "3800")])),
+        ("sat_fat_over_fat", _any_sql([_gt("saturated_fat_100g", "fat_100g")])),
+        ("sugars_over_carbs", _any_sql([_gt("sugars_100g", "carbohydrates_100g")])),
+    ]
+)

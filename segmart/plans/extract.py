@@ -98,3 +98,5 @@ ROW_IDS_SQL = """
 SELECT row_number() OVER (ORDER BY file, line_no) - 1 AS row_id, file, line_no
 FROM dump_lines WHERE line_no <> 1 AND line <> ''
 """
+
+CSV_EXPORT_LOAD_SQL = "SELECT id, " + ", ".join(MEASURES) + " FROM food_measures"

@@ -175,3 +175,44 @@ ASSEMBLE_LONG_SQL = "SELECT id, 0 AS pos, CAST(id AS DOUBLE) AS value FROM food_
     f"ELSE CAST({c} AS DOUBLE) END AS value FROM food_measures\n"
     for j, c in enumerate(MEASURES)
 )
+
+
+DECODED_FEATURES_SQL = """CASE WHEN stdized_features IS NULL THEN NULL
+  WHEN stdized_features.type = 1 THEN stdized_features."values"
+  ELSE list_transform(range(stdized_features.size), lambda i:
+         coalesce(stdized_features."values"[list_position(stdized_features.indices, CAST(i AS INTEGER))], 0.0))
+  END"""
+
+MART_JSON_SCAN_SQL = f"SELECT id, {DECODED_FEATURES_SQL} AS features FROM mart_vectors"
+
+PREVIEW_SQL = MART_JSON_SCAN_SQL + " ORDER BY id LIMIT 20"
+
+MART_VECTOR_QUARANTINE_SQL = """
+SELECT id, reason FROM (
+  SELECT id, CASE
+    WHEN v IS NULL THEN 'null_vector'
+    WHEN v.type = 0 AND (v.indices IS NULL OR v."values" IS NULL OR v.size IS NULL
+         OR len(v.indices) <> len(v."values")
+         OR list_bool_or(list_transform(v.indices, lambda i: i IS NULL OR i < 0 OR i >= v.size))
+         OR (len(v.indices) > 1 AND list_bool_or(list_transform(range(1, len(v.indices)),
+               lambda j: v.indices[j] >= v.indices[j + 1]))))
+      THEN 'bad_sparse'
+    WHEN v."values" IS NULL OR (CASE WHEN v.type = 0 THEN v.size ELSE len(v."values") END) <> 11
+      THEN 'bad_length'
+    WHEN list_bool_or(list_transform(v."values", lambda x: x IS NULL OR NOT isfinite(x))) THEN 'nonfinite'
+  END AS reason
+  FROM (SELECT id, stdized_features AS v FROM mart_vectors))
+WHERE reason IS NOT NULL
+"""
+
+FILL_ZERO_SQL = "SELECT code, creator, created_t, last_modified_t, product_name, brands, categories_tags, " \
+    "countries_tags, ingredients_text, nutriscore_grade, " + ", ".join(
+        f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}" for c in MEASURES
+    ) + " FROM product_dump"
+
+SCALER_STATS_SQL = " UNION ALL ".join(
+    f"SELECT {j} AS pos, '{c}' AS name, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std "
+    f"FROM (SELECT CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE CAST({c} AS DOUBLE) END AS x "
+    f"FROM food_measures)"
+    for j, c in enumerate(["id"] + MEASURES)
+)

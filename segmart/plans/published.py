@@ -200,16 +200,64 @@ LEFT JOIN (SELECT DISTINCT id FROM food_measures) f ON p.id = f.id
 GROUP BY p.run_id HAVING count(*) FILTER (WHERE f.id IS NULL) > 0
 """
 
-LATEST_ASSIGNMENT_SQL = """
-WITH labels AS (
-  SELECT run_id, id, arg_max(prediction, (sent_at, prediction)) AS prediction, max(sent_at) AS sent_at
-  FROM cluster_assignments WHERE run_id IS NOT NULL GROUP BY run_id, id
+# One label per run and id (later sent_at, then greater prediction; unknown times
+# count as earliest) and runs ranked by their latest send (ties: greater run id).
+RUN_LABELS_CTES = """
+labels AS (
+  SELECT run_id, id, prediction, sent_at FROM (
+    SELECT run_id, id, prediction, sent_at,
+           row_number() OVER (PARTITION BY run_id, id
+                              ORDER BY sent_at DESC NULLS LAST, prediction DESC) AS rn
+    FROM cluster_assignments WHERE run_id IS NOT NULL) WHERE rn = 1
 ), runs AS (
-  SELECT run_id, max(sent_at) AS last_sent FROM cluster_assignments
-  WHERE run_id IS NOT NULL GROUP BY run_id
-)
-SELECT id, arg_max(l.run_id, (last_sent, l.run_id)) AS run_id,
-       arg_max(prediction, (last_sent, l.run_id)) AS prediction,
-       arg_max(sent_at, (last_sent, l.run_id)) AS sent_at
-FROM labels l JOIN runs r ON l.run_id = r.run_id GROUP BY id
+  SELECT run_id, row_number() OVER (ORDER BY max(sent_at) DESC NULLS LAST, run_id DESC) AS run_rank,
+         max(sent_at) AS last_sent
+  FROM cluster_assignments WHERE run_id IS NOT NULL GROUP BY run_id
+)"""
+
+LATEST_ASSIGNMENT_SQL = "WITH" + RUN_LABELS_CTES + """
+SELECT id, run_id, prediction, sent_at FROM (
+  SELECT l.id, l.run_id, l.prediction, l.sent_at,
+         row_number() OVER (PARTITION BY l.id ORDER BY r.run_rank) AS rk
+  FROM labels l JOIN runs r USING (run_id)) WHERE rk = 1
+"""
+
+CLUSTER_MIGRATION_SQL = "WITH" + RUN_LABELS_CTES + """
+SELECT o.prediction AS old_prediction, n.prediction AS new_prediction, count(*) AS n_ids
+FROM (SELECT id, prediction FROM labels JOIN runs USING (run_id) WHERE run_rank = 2) o
+JOIN (SELECT id, prediction FROM labels JOIN runs USING (run_id) WHERE run_rank = 1) n USING (id)
+GROUP BY ALL
+"""
+
+RUN_COVERAGE_SQL = """
+WITH m AS (SELECT DISTINCT id FROM mart_vectors WHERE stdized_features IS NOT NULL),
+p AS (SELECT DISTINCT run_id, id FROM cluster_assignments WHERE run_id IS NOT NULL)
+SELECT p.run_id, count(*) AS n_labelled, count(m.id) AS n_in_mart,
+       count(m.id) / nullif((SELECT count(*) FROM m), 0)::DOUBLE AS coverage
+FROM p LEFT JOIN m ON p.id = m.id GROUP BY p.run_id
+"""
+
+CLUSTER_PROFILES_SQL = "WITH" + RUN_LABELS_CTES + """
+SELECT prediction, count(*) AS n_ids, """ + ", ".join(
+    f"avg(CASE WHEN isfinite({c}) THEN CAST({c} AS DOUBLE) END) AS avg_{c}" for c in MEASURES
+) + """
+FROM (SELECT id, prediction FROM labels JOIN runs USING (run_id) WHERE run_rank = 1) l
+JOIN food_measures f USING (id) GROUP BY prediction
+"""
+
+SCORED_JSON_ROUNDTRIP_SQL = "WITH" + RUN_LABELS_CTES + """
+SELECT m.id, CAST(l.prediction AS BIGINT) AS prediction
+FROM mart_vectors m
+JOIN (SELECT id, prediction FROM labels JOIN runs USING (run_id) WHERE run_rank = 1) l USING (id)
+WHERE m.stdized_features IS NOT NULL
+"""
+
+STREAMING_ASSIGNMENT_COUNTS_SQL = """
+SELECT run_id, prediction, count(DISTINCT id) AS n_ids
+FROM cluster_assignments WHERE run_id IS NOT NULL GROUP BY run_id, prediction
+"""
+
+JDBC_APPEND_SQL = """
+SELECT id, prediction FROM cluster_assignments
+UNION ALL SELECT id, prediction FROM cluster_assignments
 """

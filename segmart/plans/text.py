@@ -99,3 +99,21 @@ FROM (SELECT unnest(regexp_split_to_array(ingredients_text, '\r\n|[\r\n ]')) AS
       FROM product_dump WHERE ingredients_text IS NOT NULL)
 GROUP BY word
 """
+
+TEXT_FILE_STATS_SQL = r"""
+WITH l AS (SELECT path, regexp_replace(value, '\r$', '') AS v FROM text_lines),
+t AS (SELECT path, unnest(string_split(v, ' ')) AS tok FROM l)
+SELECT a.path, a.n_lines, a.n_blank, a.n_tokens, b.n_distinct, a.max_chars
+FROM (SELECT path, count(*) AS n_lines, count(*) FILTER (WHERE regexp_full_match(v, '\s*')) AS n_blank,
+             CAST(sum(len(string_split(v, ' '))) AS BIGINT) AS n_tokens,
+             CAST(max(length(v)) AS INTEGER) AS max_chars
+      FROM l GROUP BY path) a
+JOIN (SELECT path, count(DISTINCT tok) AS n_distinct FROM t GROUP BY path) b USING (path)
+"""
+
+WORD_COUNT_NORMALIZED_SQL = r"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_extract_all(lower(nfc_normalize(value)), '[\p{L}\p{N}\p{M}]+')) AS word
+      FROM text_lines)
+GROUP BY word
+"""

@@ -14,19 +14,30 @@ def mart_arrays(spark, sf001):
     return np.array([r["id"] for r in pts]), np.array([r["features"] for r in pts])
 
 
-def test_cluster_run_rows_are_nearest_their_cluster_mean(spark, sf001, mart_arrays):
+def test_cluster_run_labels_are_nearest_centres_and_repeatable(spark, sf001, mart_arrays):
     ids, x = mart_arrays
-    labels = {r["id"]: r["prediction"] for r in clustering.cluster_run(spark, sf001).collect()}
+    labelled, centres = clustering.run_clustering(clustering.mart_points(spark, sf001), mode="dry",
+                                                  preview_rows=0)
+    labels = {r["id"]: r["prediction"] for r in labelled.collect()}
     lab = np.array([labels[i] for i in ids])
     assert len(labels) == len(ids) and set(lab) <= set(range(5))
-    means = np.array([x[lab == c].mean(0) for c in sorted(set(lab))])
-    d = ((x[:, None, :] - means[None, :, :]) ** 2).sum(-1)
-    own = d[np.arange(len(x)), np.searchsorted(sorted(set(lab)), lab)]
-    assert np.all(own <= d.min(1) * (1 + 1e-6) + 1e-12)
+    c = np.array(centres.coords)
+    d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
+    assert lab.tolist() == d.argmin(1).tolist()
     again = {r["id"]: r["prediction"] for r in clustering.cluster_run(spark, sf001).collect()}
     assert again == labels
 
 
+def test_polished_fit_rows_are_nearest_their_cluster_mean(spark, sf001, mart_arrays):
+    from segmart.operators.kmeans import fit
+    ids, x = mart_arrays
+    centres = np.array(fit(clustering.mart_points(spark, sf001), "features", 5, polish=True).coords)
+    lab = ((x[:, None, :] - centres[None]) ** 2).sum(-1).argmin(1)
+    means = np.array([x[lab == c].mean(0) for c in range(len(centres))])
+    d = ((x[:, None, :] - means[None, :, :]) ** 2).sum(-1)
+    assert np.all(d[np.arange(len(x)), lab] <= d.min(1) * (1 + 1e-6) + 1e-12)
+
+
 def test_cluster_score_matches_pairwise_formula(spark, sf001, mart_arrays):
     ids, x = mart_arrays
     labels = {r["id"]: r["prediction"] for r in clustering.cluster_run(spark, sf001).collect()}
