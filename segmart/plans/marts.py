@@ -216,3 +216,22 @@ SCALER_STATS_SQL = " UNION ALL ".join(
     f"FROM food_measures)"
     for j, c in enumerate(["id"] + MEASURES)
 )
+
+
+
+def _filled(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE CAST({c} AS DOUBLE) END"
+
+
+def _mart_sql(columns: list[str], center: bool, out: str) -> str:
+    stats = ", ".join(
+        f"avg({_filled(c)}) AS m{j}, stddev_samp({_filled(c)}) AS s{j}" for j, c in enumerate(columns))
+    elems = ", ".join(
+        f"CASE WHEN coalesce(s{j}, 0) = 0 THEN 0.0 ELSE ({_filled(c)}{' - m' + str(j) if center else ''}) / s{j} END"
+        for j, c in enumerate(columns))
+    return f"SELECT id, [{elems}] AS {out} FROM food_measures, (SELECT {stats} FROM food_measures) st"
+
+
+FEATURE_MART_SQL = _mart_sql(["id"] + MEASURES, False, "stdized_features")
+FEATURE_MART_WITHOUT_KEY_SQL = _mart_sql(MEASURES, False, "stdized_features")
+SCALE_CENTERED_SQL = _mart_sql(MEASURES, True, "features")

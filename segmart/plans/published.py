@@ -261,3 +261,79 @@ JDBC_APPEND_SQL = """
 SELECT id, prediction FROM cluster_assignments
 UNION ALL SELECT id, prediction FROM cluster_assignments
 """
+
+
+# Points of each published run: its distinct (id, label) pairs with the stored
+# mart vector of the id (usable vectors only, one per id), decoded to a list.
+RUN_POINTS_CTES = """
+mart AS (
+  SELECT DISTINCT ON (id) id, stdized_features AS v FROM mart_vectors WHERE stdized_features IS NOT NULL
+), usable AS (
+  SELECT id, CASE WHEN v.type = 1 THEN v."values"
+    ELSE list_transform(range(v.size), lambda i: coalesce(v."values"[list_position(v.indices, CAST(i AS INTEGER))], 0.0))
+    END AS x
+  FROM mart
+  WHERE len(CASE WHEN v.type = 1 THEN v."values" ELSE range(v.size) END) = 11
+), pts AS (
+  SELECT DISTINCT a.run_id, a.id, a.prediction, u.x
+  FROM cluster_assignments a JOIN usable u USING (id) WHERE a.run_id IS NOT NULL
+)"""
+
+
+def _pairwise_silhouette_sql(distance: str, latest_only: bool) -> str:
+    run_filter = ""
+    if latest_only:
+        run_filter = """ WHERE run_id = (SELECT run_id FROM cluster_assignments WHERE run_id IS NOT NULL
+                        GROUP BY run_id ORDER BY max(sent_at) DESC NULLS LAST, run_id DESC LIMIT 1)"""
+    return "WITH" + RUN_POINTS_CTES + f""", sel AS (SELECT * FROM pts{run_filter}),
+d AS (
+  SELECT p.run_id, p.id, p.prediction AS own, q.prediction AS lab, q.id AS qid, {distance} AS d
+  FROM sel p JOIN sel q USING (run_id)
+), per AS (
+  SELECT run_id, id, own, lab, sum(d) AS sd, count(*) FILTER (WHERE qid <> id) AS n FROM d GROUP BY ALL
+), s AS (
+  SELECT run_id, id, own,
+         max(CASE WHEN lab = own AND n > 0 THEN sd / n END) AS a,
+         max(CASE WHEN lab = own THEN n END) AS n_own,
+         min(CASE WHEN lab <> own THEN sd / n END) AS b
+  FROM per GROUP BY ALL
+)
+SELECT run_id, count(*) AS n_rows, CAST(count(DISTINCT own) AS INTEGER) AS n_clusters,
+       CASE WHEN count(DISTINCT own) > 1 THEN avg(CASE WHEN n_own = 0 OR b IS NULL THEN 0.0
+            WHEN greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) END AS silhouette
+FROM s GROUP BY run_id
+"""
+
+
+SILHOUETTE_BY_RUN_SQL = _pairwise_silhouette_sql("list_sum(list_transform(list_zip(p.x, q.x), lambda t: (t[1] - t[2]) * (t[1] - t[2])))", False)
+
+SILHOUETTE_EUCLIDEAN_SQL = ("SELECT run_id, n_rows, silhouette FROM ("
+                            + _pairwise_silhouette_sql("list_distance(p.x, q.x)", True) + ")")
+
+_MEANS = """, means AS (
+  SELECT run_id, prediction, list(m ORDER BY pos) AS mean FROM (
+    SELECT run_id, prediction, pos, avg(x[pos + 1]) AS m
+    FROM (SELECT run_id, prediction, x, unnest(range(11)) AS pos FROM pts) GROUP BY ALL)
+  GROUP BY ALL
+), dist AS (
+  SELECT p.run_id, p.id, p.prediction,
+         list_sum(list_transform(list_zip(p.x, m.mean), lambda t: (t[1] - t[2]) * (t[1] - t[2]))) AS distance
+  FROM pts p JOIN means m USING (run_id, prediction)
+)"""
+
+RUN_COST_SQL = "WITH" + RUN_POINTS_CTES + _MEANS + """
+SELECT run_id, prediction, count(*) AS n_rows, sum(distance) AS cost FROM dist GROUP BY ALL
+"""
+
+_LATEST_RUN = """(SELECT run_id FROM cluster_assignments WHERE run_id IS NOT NULL
+   GROUP BY run_id ORDER BY max(sent_at) DESC NULLS LAST, run_id DESC LIMIT 1)"""
+
+CENTRE_DISTANCE_SQL = "WITH" + RUN_POINTS_CTES + _MEANS + f"""
+SELECT id, prediction, distance FROM dist WHERE run_id = {_LATEST_RUN}
+"""
+
+CLUSTER_OUTLIERS_SQL = "WITH" + RUN_POINTS_CTES + _MEANS + f"""
+SELECT CAST(row_number() OVER (ORDER BY distance DESC, id) AS INTEGER) AS rank, id, prediction, distance
+FROM dist WHERE run_id = {_LATEST_RUN}
+ORDER BY distance DESC, id LIMIT 100
+"""
