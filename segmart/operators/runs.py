@@ -122,18 +122,28 @@ def agreement(assignments: DataFrame) -> DataFrame:
         .groupBy("run_a", "run_b", "la", "lb")
         .agg(F.sum("w").alias("nij"))
     )
-    pair = ["run_a", "run_b"]
-    rows_a = cells.groupBy(*pair, "la").agg(F.sum("nij").alias("ai")).groupBy(*pair).agg(
-        F.sum(_choose2(F.col("ai"))).alias("sum_a"))
-    rows_b = cells.groupBy(*pair, "lb").agg(F.sum("nij").alias("bj")).groupBy(*pair).agg(
-        F.sum(_choose2(F.col("bj"))).alias("sum_b"))
-    tot = cells.groupBy(*pair).agg(F.sum("nij").alias("n_ids"),
-                                   F.sum(_choose2(F.col("nij"))).alias("sum_ij"))
-    t = tot.join(rows_a, pair).join(rows_b, pair)
+    # Per pair of runs the contingency table has at most k_a x k_b cells, so it
+    # is gathered into one array and the marginals are summed inside it.
+    per_pair = cells.groupBy("run_a", "run_b").agg(
+        F.collect_list(F.struct("la", "lb", "nij")).alias("t"),
+        F.sum("nij").alias("n_ids"),
+        F.sum(_choose2(F.col("nij"))).alias("sum_ij"),
+    )
+
+    def marginal_pairs(side: str):
+        values = F.array_distinct(F.transform("t", lambda c: c[side]))
+        return F.aggregate(
+            values, F.lit(0.0),
+            lambda acc, v: acc + _choose2(F.aggregate(
+                F.filter("t", lambda c: c[side] == v), F.lit(0).cast("long"),
+                lambda tot, c: tot + c["nij"])),
+        )
+
+    t = per_pair.withColumn("sum_a", marginal_pairs("la")).withColumn("sum_b", marginal_pairs("lb"))
     expected = F.col("sum_a") * F.col("sum_b") / _choose2(F.col("n_ids").cast("double"))
     denom = F.lit(0.5) * (F.col("sum_a") + F.col("sum_b")) - expected
     ari = F.when((F.col("n_ids") >= 2) & (denom != 0.0), (F.col("sum_ij") - expected) / denom)
-    return t.select(*pair, "n_ids", ari.alias("ari"))
+    return t.select("run_a", "run_b", "n_ids", ari.alias("ari"))
 
 
 def cluster_means(points: DataFrame, groups: list[str], dims: int,

@@ -34,8 +34,8 @@ def build_mart(measures: DataFrame, key: str = "id", columns: Sequence[str] = ME
                out: str = MART_VECTOR) -> tuple[DataFrame, ScalerModel]:
     """Zero-fill, assemble and scale; returns (key, out array) and the fitted scaler.
 
-    ``include_key`` puts the key itself first in the vector, as the original
-    mart build does.  Infinity in any column fails the build, naming it.
+    ``include_key`` puts the key itself first in the vector (the default mart
+    layout: 11 elements, the scaled key first).  Infinity in any column fails the build, naming it.
     """
     cols = ([key] if include_key else []) + list(columns)
     filled = widened(measures, key, cols)
@@ -60,7 +60,7 @@ def store_mart(mart: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
 
 
 def feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The mart as originally built: id and the ten measures, divided by their deviations."""
+    """The standard mart: id and the ten measures, filled and divided by their deviations."""
     mart, _ = build_mart(read_table(spark, base_dir, "food_measures"), include_key=True)
     return store_mart(mart, new_run_dir(spark, "feature_mart"))
 

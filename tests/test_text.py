@@ -11,7 +11,7 @@ def lines(spark, values, path="p"):
     return spark.createDataFrame([(path, i + 1, v) for i, v in enumerate(values)], "path string, line_no bigint, value string")
 
 
-def test_reference_splitting_rules(spark):
+def test_word_count_splitting_rules(spark):
     # The text file "a  b\r\n\nA a\tb \n" read as lines.
     df = lines(spark, ["a  b\r", "", "A a\tb "])
     got = {r["word"]: r["count"] for r in words.word_count(df).collect()}
