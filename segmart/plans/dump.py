@@ -48,7 +48,7 @@ def clock_error_rows(dump: DataFrame) -> DataFrame:
 def clock_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine dump rows whose modification precedes their creation; repeats kept."""
     path = new_run_dir(spark, "clock_errors") + "/quarantine"
-    clock_error_rows(read_table(spark, base_dir, "product_dump")).write.mode("overwrite").parquet(path)
+    clock_error_rows(read_table(spark, base_dir, "product_dump")).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -88,7 +88,7 @@ def nutrient_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     flagged = dump.withColumn("broken_rules", broken)
     path = new_run_dir(spark, "nutrient_consistency") + "/quarantine"
-    flagged.where(F.size("broken_rules") > 0).write.mode("overwrite").parquet(path)
+    flagged.where(F.size("broken_rules") > 0).write.parquet(path)
     counts = dump.agg(*[F.count(F.when(flags[r], 1)).alias(r) for r in RULES])
     return counts.select(
         F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("n_rows")) for r in RULES]))

@@ -39,10 +39,13 @@ def extract(dump: DataFrame) -> DataFrame:
 
 
 def load_extract(spark: SparkSession, extract_path: str, table_path: str) -> DataFrame:
-    """Load a CSV extract by position in declared types, check the key, write the table."""
+    """Load a CSV extract by position in declared types, check the key, write the table.
+
+    ``table_path`` must not exist yet: nothing is written when the key check fails.
+    """
     loaded = load_csv_positional(spark, extract_path)
     check_key(loaded, "id")
-    loaded.write.mode("overwrite").parquet(table_path)
+    loaded.write.parquet(table_path)
     return spark.read.parquet(table_path)
 
 
@@ -75,7 +78,7 @@ def parse_dump_files(lines: DataFrame, quarantine_path: str | None = None) -> tu
     """
     good, bad = tsv.good_and_quarantined(tsv.split_lines(lines))
     if quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
+        bad.write.parquet(quarantine_path)
     return tsv.typed_rows(good), good
 
 

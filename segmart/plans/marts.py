@@ -16,6 +16,7 @@ from segmart.config import MEASURES, new_run_dir
 from segmart.functions.columns import zero_filled
 from segmart.functions.vectors import encode_vector
 from segmart.operators.features import assemble_long as _assemble_long
+from segmart.operators.features import chain
 from segmart.operators.features import conform, fill_zero as _fill_zero, skip_invalid as _skip
 from segmart.operators.scaling import ScalerModel, filled_doubles, fit_scaler, scaler_stats_table
 from segmart.sinks.versioned import read_current, write_version
@@ -38,7 +39,7 @@ def build_mart(measures: DataFrame, key: str = "id", columns: Sequence[str] = ME
     layout: 11 elements, the scaled key first).  Infinity in any column fails the build, naming it.
     """
     cols = ([key] if include_key else []) + list(columns)
-    filled = widened(measures, key, cols)
+    filled = chain(measures, [lambda df: df.select(key, *columns), lambda df: widened(df, key, cols)])
     model = fit_scaler(filled, [f"_x{j}" for j in range(len(cols))])
     model.names = cols
     model.check_finite()

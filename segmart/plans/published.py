@@ -13,6 +13,7 @@ from segmart.operators.silhouette import (
     squared_silhouette,
     vector_dims,
 )
+from segmart.sinks.versioned import write_version
 from segmart.sources.marts import MART_VECTOR, clustering_points
 from segmart.sources.tables import read_table
 
@@ -176,8 +177,8 @@ def scored_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     mart = read_table(spark, base_dir, "mart_vectors").where(F.col(MART_VECTOR).isNotNull())
     _, labels = latest_run_labels(_assignments(spark, base_dir))
     scored = mart.join(labels, "id")
-    path = new_run_dir(spark, "scored_snapshot")
-    scored.select("id", "prediction", MART_VECTOR).write.mode("overwrite").json(path)
+    root = new_run_dir(spark, "scored_snapshot")
+    path = write_version(scored.select("id", "prediction", MART_VECTOR), root, "json")
     back = spark.read.json(path)
     return back.drop(MART_VECTOR).select("id", "prediction")
 

@@ -11,12 +11,12 @@ MEASURE_TABLE_DDL = "id bigint, " + ", ".join(f"{c} float" for c in MEASURES)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header line, replacing ``path``.
+    """Write ``df`` as CSV with a header line to a new folder ``path``.
 
     Floats are written in their shortest exact form, NULL as an empty field
     and NaN as ``NaN``, so a load in the same types restores every value.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.option("header", True).csv(path)
 
 
 def load_csv_positional(spark: SparkSession, path: str, schema: StructType | str = MEASURE_TABLE_DDL) -> DataFrame:

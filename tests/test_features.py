@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from segmart.operators.features import assemble_long, conform, fill_zero, skip_invalid
+from segmart.operators.features import assemble_long, chain, conform, fill_zero, skip_invalid
 from segmart.operators.scaling import InfiniteMeasureError, fit_scaler
 from segmart.plans.marts import build_mart
 
@@ -91,3 +91,10 @@ def test_mart_laws_unit_deviation_and_scale_invariance(spark):
     a = {r["id"]: r["stdized_features"] for r in mart.collect()}
     b = {r["id"]: r["stdized_features"] for r in mart2.collect()}
     assert all(abs(x - y) < 1e-12 for k in a for x, y in zip(a[k], b[k]))
+
+
+def test_chain_applies_stages_left_to_right(spark):
+    df = spark.createDataFrame([(1, None), (2, 3.0)], "id bigint, x double")
+    out = chain(df, [lambda d: fill_zero(d, ["x"]), lambda d: d.withColumn("y", F.col("x") * 2),
+                     lambda d: d.where("y > 0")])
+    assert [tuple(r) for r in out.collect()] == [(2, 3.0, 6.0)]

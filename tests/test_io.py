@@ -74,7 +74,7 @@ def test_publish_once_is_idempotent(spark, scratch):
     assert out.where("run_id = 'r'").count() == 10
     assert out.where("run_id = 'r'").select("id").distinct().count() == 10
     assert out.where("run_id IS NULL").count() == 1 and out.where("run_id = 'a'").count() == 2
-    assert store.committed_runs(spark, table).where("run_id = 'r'").count() == 3
+    assert store.committed_runs(spark, table).where("run_id = 'r'").count() == 1
 
 
 def test_jdbc_append_twice_and_parallel_scan(spark):

@@ -1,6 +1,8 @@
 import unicodedata
 from collections import Counter
 
+from hypothesis import given, settings, strategies as st
+
 from pyspark.sql import functions as F
 
 from segmart.functions.text import line_tokens, normalized_tokens, text_tokens
@@ -61,3 +63,18 @@ def test_frequent_tokens_bounds(spark):
             assert w in got
     for w, c in got.items():
         assert exact[w] <= c <= exact[w] + n * share
+
+
+# Lines made up for the test from a small alphabet with spaces, tabs and carriage returns.
+LINE = st.text(alphabet=st.sampled_from(list("ab \tC\u00e9\r")), max_size=12)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(LINE, min_size=1, max_size=6))
+def test_word_counts_sum_to_lines_plus_spaces(spark, values):
+    df = lines(spark, values)
+    total = sum(r["count"] for r in words.word_count(df).collect())
+    stripped = [v[:-1] if v.endswith("\r") else v for v in values]
+    assert total == len(values) + sum(v.count(" ") for v in stripped)
+    want = Counter(t for v in stripped for t in v.split(" "))
+    assert {r["word"]: r["count"] for r in words.word_count(df).collect()} == dict(want)
