@@ -35,6 +35,7 @@ def test_csv_round_trip_is_exact(spark, scratch):
 
 def test_csv_load_fails_on_unparsable_field(spark, scratch):
     path = f"{scratch}/bad"
+    # A deliberately corrupted extract made up for the test.
     spark.createDataFrame([("id,a,b,c,d,e,f,g,h,i,j",), ("1,NA,2,3,4,5,6,7,8,9,10",)], "v string").coalesce(1).write.text(path)
     with pytest.raises(Exception):
         load_csv_positional(spark, path).collect()

@@ -17,6 +17,7 @@ def parse(spark, lines):
 
 
 def test_quotes_tabs_missing_tokens_and_quarantine(spark):
+    # Dump lines made up for the test, some deliberately malformed.
     measures = ["0.5", "NA", "", "nan", "null", "unknown", "-", "inf", "-inf", "1,5"]
     lines = [
         HEADER + "\r",

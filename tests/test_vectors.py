@@ -34,6 +34,7 @@ def test_encode_decode_round_trip(spark):
 
 
 def test_quarantine_reasons_first_match(spark):
+    # Vectors made up for the test, most of them deliberately broken.
     ok = (1, None, None, [1.0] * 11)
     rows = [
         (1, ok),
