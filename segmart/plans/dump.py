@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmart.config import MEASURES, new_run_dir
-from segmart.functions.columns import finite_or_null, is_finite, is_infinite
+from segmart.functions.columns import finite_or_null, is_finite
 from segmart.operators.dedup import (
     filled_floats,
     key_violations as _key_violations,

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +17,11 @@ from segmart.functions.vectors import encode_vector
 from segmart.operators.features import assemble_long as _assemble_long
 from segmart.operators.features import chain
 from segmart.operators.features import conform, fill_zero as _fill_zero, skip_invalid as _skip
-from segmart.operators.scaling import ScalerModel, filled_doubles, fit_scaler, scaler_stats_table
+from segmart.operators.scaling import ScalerModel, fit_scaler, scaler_stats_table
 from segmart.sinks.versioned import read_current, write_version
 from segmart.sources.marts import (
     MART_VECTOR,
     decode_mart,
-    mart_json_schema,
     quarantine,
     read_mart_json,
 )
