@@ -118,22 +118,3 @@ def nearest(point: Column, centres: Column) -> Column:
     )
     return F.array_min(scored)
 
-
-def nearest_unrolled(point: Column, centres: Sequence[Sequence[float]]) -> Column:
-    """``nearest`` for a small, known set of centres, written out term by term.
-
-    Plain arithmetic on array elements stays inside generated code, which the
-    lambda functions of ``nearest`` do not; the sums are taken in the same
-    order, so both give the same distances.
-    """
-    scored = []
-    for i, c in enumerate(centres):
-        dist = None
-        for j, v in enumerate(c):
-            diff = F.element_at(point, j + 1) - F.lit(float(v))
-            term = diff * diff
-            dist = term if dist is None else dist + term
-        if dist is None:
-            dist = F.lit(0.0)
-        scored.append(F.struct(dist.alias("distance"), F.lit(i).alias("index")))
-    return scored[0] if len(scored) == 1 else F.least(*scored)
