@@ -83,12 +83,22 @@ def parse_dump_files(lines: DataFrame, quarantine_path: str | None = None) -> tu
 
 
 def dump_tsv_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed rows of the raw TSV dump files; malformed lines quarantined, cast failures logged."""
+    """Typed rows of the raw TSV dump files; malformed lines quarantined, cast failures logged.
+
+    The lines are parsed once: the typed rows are written together with a
+    failure flag per measure, the failures are counted from that table, and
+    the table without the flags is returned.
+    """
     run = new_run_dir(spark, "dump_tsv_load")
-    rows, good = parse_dump_files(read_table(spark, base_dir, "dump_lines"), f"{run}/quarantine")
-    for r in tsv.cast_failures(good).collect():
-        log.info("cast failures in %s: %d", r["column_name"], r["n_failed"])
-    return rows
+    _, good = parse_dump_files(read_table(spark, base_dir, "dump_lines"), f"{run}/quarantine")
+    flags = [f"_failed_{m}" for m in MEASURES]
+    flagged = good.select("*", *tsv.failure_flags(good))
+    tsv.typed_rows(flagged, keep=flags).write.parquet(f"{run}/rows")
+    stored = spark.read.parquet(f"{run}/rows")
+    counts = stored.agg(*[F.count(F.when(F.col(f), 1)).alias(f) for f in flags]).first()
+    for m, f in zip(MEASURES, flags):
+        log.info("cast failures in %s: %d", m, counts[f])
+    return stored.drop(*flags)
 
 
 def tsv_cast_failures(spark: SparkSession, base_dir: str) -> DataFrame:

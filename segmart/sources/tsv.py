@@ -97,8 +97,11 @@ def good_and_quarantined(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, quarantined
 
 
-def typed_rows(good: DataFrame) -> DataFrame:
-    """Data lines in the declared types: text (empty as NULL), times, measures as double."""
+def typed_rows(good: DataFrame, keep: list | None = None) -> DataFrame:
+    """Data lines in the declared types: text (empty as NULL), times, measures as double.
+
+    Columns named in ``keep`` are passed through unchanged.
+    """
     def text(name):
         return F.when(F.col(name) != "", F.col(name)).alias(name)
 
@@ -110,7 +113,13 @@ def typed_rows(good: DataFrame) -> DataFrame:
         seconds("created_t"), seconds("last_modified_t"), text("product_name"),
     ]
     cols += [parse_measure(F.col(f"`{h}`")).alias(m) for h, m in zip(DUMP_HEADER_MEASURES, MEASURES)]
-    return good.select(*cols)
+    return good.select(*cols, *[F.col(c) for c in (keep or [])])
+
+
+def failure_flags(good: DataFrame) -> list:
+    """Per measure, a column that is true when its field is neither missing nor a number."""
+    return [(measure_outcome(F.col(f"`{h}`")) == "failed").alias(f"_failed_{m}")
+            for h, m in zip(DUMP_HEADER_MEASURES, MEASURES)]
 
 
 def cast_failures(good: DataFrame) -> DataFrame:
