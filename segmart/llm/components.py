@@ -1,0 +1,47 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from segmart.llm.common import stored
+
+
+def _star(links: DataFrame, larger: bool) -> DataFrame:
+    """One star step: hang each node's larger (or smaller) neighbours on its least neighbour."""
+    both = links.union(links.select("v", "u"))
+    if larger:
+        around = both
+        least = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        moved = around.where("v > u")
+    else:
+        around = both.where("v < u")
+        least = around.groupBy("u").agg(F.min("v").alias("m"))
+        moved = around.union(least.select("u", F.col("u").alias("v")))
+    return (moved.join(least, "u").where("v <> m")
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``(node, component_id)`` for every node of ``links`` (columns ``u``, ``v``, both bigint).
+
+    ``component_id`` is the smallest node that can be reached.  Alternating
+    large-star and small-star steps turn every component into a star around its
+    smallest node in a number of rounds that grows with the logarithm of its
+    size.  All steps are joins and partial aggregates; no node's neighbours are
+    ever gathered in one task.  Self-links and repeated links change nothing; a
+    table without links gives no rows.
+    """
+    links = stored(links.where("u <> v").select(F.greatest("u", "v").alias("u"),
+                                                F.least("u", "v").alias("v")).distinct(), "links")
+    state = None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state or now[0] == 0:
+            break
+        state = now
+        links = stored(_star(_star(links, True), False), "links")
+    return (links.groupBy("u").agg(F.min("v").alias("component_id"))
+            .withColumnRenamed("u", "node")
+            .union(links.select(F.col("v").alias("node"), F.col("v").alias("component_id")).distinct()))
