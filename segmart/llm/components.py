@@ -9,18 +9,18 @@ from segmart.llm.common import stored
 
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
-    """One star step: hang each node's larger (or smaller) neighbours on its least neighbour."""
-    both = links.union(links.select("v", "u"))
+    """One star step over links ``u > v``: hang each node's larger (or smaller) neighbours on its least neighbour."""
     if larger:
-        around = both
-        least = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        around = links.union(links.select("v", "u"))
+        least = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
         moved = around.where("v > u")
     else:
-        around = both.where("v < u")
+        around = links
         least = around.groupBy("u").agg(F.min("v").alias("m"))
         moved = around.union(least.select("u", F.col("u").alias("v")))
-    return (moved.join(least, "u").where("v <> m")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+    least = least.withColumnRenamed("u", "node")
+    return (moved.join(least, moved["u"] == least["node"]).select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .where("u <> v").distinct())
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def components(links: DataFrame) -> DataFrame:
         if now == state or now[0] == 0:
             break
         state = now
-        links = stored(_star(_star(links, True), False), "links")
+        links = stored(_star(stored(_star(links, True), "links"), False), "links")
     return (links.groupBy("u").agg(F.min("v").alias("component_id"))
             .withColumnRenamed("u", "node")
             .union(links.select(F.col("v").alias("node"), F.col("v").alias("component_id")).distinct()))

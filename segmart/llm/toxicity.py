@@ -24,6 +24,7 @@ from segmart.llm.labelled import labelled_sample
 from segmart.sources.tables import read_table
 
 # Words that name groups of people. Each is swapped for the other words of its line.
+# The first word of a line is neutral: it gets no weight, so the others can't keep one either.
 GROUPS = (
     ("people", "women", "men", "girls", "boys", "transgender"),
     ("people", "muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
@@ -132,7 +133,8 @@ def fit(sample: DataFrame, features: int = 2000, fairness: float = 10.0, lasso:
             .agg(F.sum("n").alias("n"), share(1.0, toxic).alias("toxic"), share(0.0, clean).alias("clean"))
             .where("n >= 4").orderBy(signal.desc(), "feature").limit(features).select("feature").collect())
     named = {f for group in groups for term in group for f in features_of(term)}
-    names = sorted({r["feature"] for r in best} | named)
+    neutral = {f for group in groups for f in features_of(group[0])}
+    names = sorted(({r["feature"] for r in best} | named) - neutral)
     place = {name: i for i, name in enumerate(names)}
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
