@@ -94,7 +94,7 @@ def plan_parts(sample: np.ndarray, rows: int, distance: int) -> list[tuple[int,
     taken from the distances in the sample and never below that of random bits.
     """
     bits = ((sample.astype(np.uint64)[:, None] >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)).astype(float)
-    pairs = max(len(bits) * (len(bits) - 1), 1)
+    pairs, rows = max(len(bits) * (len(bits) - 1), 1), max(rows, 1000)  # few rows don't make probes free
     best = None
     for parts in range(1, distance + 2):
         groups, costs = group_bits(bits, parts), []
@@ -149,7 +149,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prints = stored(docs.select(F.col(id_col).cast("bigint").alias("node"),
                                 fingerprint(F.col(text_col), words).alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("node").alias("node"))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("node").alias("node")), "distinct_fingerprints")
     linked = components(near_fingerprints(distinct.where("node IS NOT NULL"), distance))
     classes = distinct.join(linked, "node", "left").select(
         "fingerprint", F.coalesce("component_id", "node").alias("component_id"))
