@@ -147,7 +147,7 @@ def mixture_weights(cells: np.ndarray, counts: np.ndarray, uniform: float, steps
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text",
-                block: int = 1 << 25, bucket: int = 1 << 22) -> DataFrame:
+                block: int = 1 << 23, bucket: int = 1 << 22) -> DataFrame:
     """Log10 probability of every text under a model of the texts for which ``train`` holds.
 
     Columns: ``id_col`` (bigint), ``n_tokens``, ``n_known`` (tokens that occur in

@@ -28,7 +28,7 @@ def test_counts_and_base_equal_plain_counting(spark):
     rows += [(1000, True, None), (1001, False, " \t\n"), (1002, False, "never seen"), (1003, True, "w1 w2 " * 20000)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, train boolean, text string, score string")
     want, total = brute_scores(rows)
-    for size in (1 << 25, 3000):  # one block or many, one bucket or many
+    for size in (1 << 23, 3000):  # one block or many, one bucket or many
         got = {r.doc_id: r for r in score_texts(docs, F.col("train"), block=size, bucket=size).collect()}
         assert len(got) == len(rows)
         for i, (n, known, base) in want.items():
