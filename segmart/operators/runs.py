@@ -98,7 +98,7 @@ def _choose2(c):
 
 
 def agreement(assignments: DataFrame) -> DataFrame:
-    """Adjusted Rand index of every pair of runs over the ids both labelled.
+    """Adjusted Rand index of every pair of runs over the ids both labelled; NULL for fewer than two ids.
 
     Each id's labels across runs form a signature; ids are first counted per
     signature, and only then are run pairs formed, one set per distinct
@@ -143,7 +143,11 @@ def agreement(assignments: DataFrame) -> DataFrame:
     expected = F.col("sum_a") * F.col("sum_b") / _choose2(F.col("n_ids").cast("double"))
     denom = F.lit(0.5) * (F.col("sum_a") + F.col("sum_b")) - expected
     ari = F.when((F.col("n_ids") >= 2) & (denom != 0.0), (F.col("sum_ij") - expected) / denom)
-    return t.select("run_a", "run_b", "n_ids", ari.alias("ari"))
+    runs = labels.groupBy().agg(F.array_sort(F.collect_set("run_id")).alias("runs"))
+    every = runs.select(F.explode("runs").alias("run_a"), "runs").select(
+        "run_a", F.explode(F.filter("runs", lambda other: other > F.col("run_a"))).alias("run_b"))
+    return (every.join(t.select("run_a", "run_b", "n_ids", ari.alias("ari")), ["run_a", "run_b"], "left")
+            .fillna(0, ["n_ids"]))
 
 
 def cluster_means(points: DataFrame, groups: list[str], dims: int,

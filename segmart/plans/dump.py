@@ -129,8 +129,8 @@ def approx_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000)
     ])))
 
 
-def approx_distinct_codes_by_creator(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and estimated distinct product keys per account (HyperLogLog++, ~1% error).
+def approx_distinct_codes_by_creator(spark: SparkSession, base_dir: str, log2_size: int = 14) -> DataFrame:
+    """Rows and estimated distinct product keys per account (HyperLogLog, under 1% error).
 
     The sketches are built per executor and merged, so an account holding a
     large share of the rows costs no more than any other.
@@ -138,7 +138,7 @@ def approx_distinct_codes_by_creator(spark: SparkSession, base_dir: str, rsd: fl
     dump = read_table(spark, base_dir, "product_dump")
     return dump.groupBy("creator").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(product_key(F.col("code")), rsd).alias("n_codes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(product_key(F.col("code")), log2_size)).alias("n_codes"),
     )
 
 

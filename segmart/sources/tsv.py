@@ -17,24 +17,35 @@ from segmart.config import DUMP_HEADER_MEASURES, MEASURES
 from segmart.functions.text import strip_cr
 from segmart.operators.joins import attach_small
 
-# A tab followed by an even number of quotes up to the end of the line lies outside quotes.
-TAB_OUTSIDE_QUOTES = '\t(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
+# Parts the fields of a line while it is taken apart; not a character that text may hold.
+SEPARATOR = "\uffff"
+
+# A plain decimal number. Casts would also take spellings like 5d, 0x1p3 and NaN.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # Field spellings that mean "no value" in a measure column.
 MISSING_TOKENS = ["", "NA", "nan", "null", "unknown", "-"]
 
 
 def split_fields(text: Column) -> Column:
-    """The fields of one line, quotes removed."""
-    raw = F.when(F.instr(text, '"') == 0, F.split(text, "\t", -1)).otherwise(
-        F.split(text, TAB_OUTSIDE_QUOTES, -1))
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.rlike('(?s)^".*"\\z'),
-            F.regexp_replace(F.regexp_extract(f, '(?s)^"(.*)"\\z', 1), '""', '"'),
-        ).otherwise(f),
-    )
+    """The fields of one line, quotes removed.
+
+    Cut at its quotes, every second piece of a line lies inside quotes.  Tabs in
+    the other pieces part fields, and an empty one between two quotes stands
+    for a quote.  Work grows with the length of the line, however many quotes
+    it holds.
+    """
+    pieces = F.split(F.concat(text, F.lit("\t")), '"', -1)
+    joined = F.array_join(F.transform(pieces, lambda piece, i: F.when(i % 2 == 1, piece)
+                                      .when((piece == "") & (i > 0), F.lit('"'))
+                                      .otherwise(F.translate(piece, "\t", SEPARATOR))), "")
+    return F.when(F.instr(text, '"') == 0, F.split(text, "\t", -1)).otherwise(
+        F.split(F.substring(joined, F.lit(1), F.length(joined) - 1), SEPARATOR, -1))
+
+
+def number(field: Column) -> Column:
+    """The field as a double if it is a plain decimal number, else NULL."""
+    return F.when(field.rlike(NUMBER), field.try_cast("double"))
 
 
 def parse_measure(field: Column) -> Column:
@@ -43,7 +54,7 @@ def parse_measure(field: Column) -> Column:
         F.when(field.isNull() | field.isin(*MISSING_TOKENS), F.lit(None).cast("double"))
         .when(field == "inf", F.lit(float("inf")))
         .when(field == "-inf", F.lit(float("-inf")))
-        .otherwise(field.try_cast("double"))
+        .otherwise(number(field))
     )
 
 
@@ -51,7 +62,7 @@ def measure_outcome(field: Column) -> Column:
     """'missing', 'parsed' or 'failed' for one measure field."""
     return (
         F.when(field.isNull() | field.isin(*MISSING_TOKENS), F.lit("missing"))
-        .when(field.isin("inf", "-inf") | field.try_cast("double").isNotNull(), F.lit("parsed"))
+        .when(field.isin("inf", "-inf") | number(field).isNotNull(), F.lit("parsed"))
         .otherwise(F.lit("failed"))
     )
 

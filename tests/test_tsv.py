@@ -1,6 +1,6 @@
 import math
 
-from segmart.config import DUMP_HEADER_MEASURES, DUMP_TEXT_COLUMNS
+from segmart.config import DUMP_HEADER_MEASURES, DUMP_TEXT_COLUMNS, MEASURES
 from segmart.sources import tsv
 
 HEADER = "\t".join(DUMP_TEXT_COLUMNS + DUMP_HEADER_MEASURES)
@@ -40,3 +40,15 @@ def test_quotes_tabs_missing_tokens_and_quarantine(spark):
     fails = {x["column_name"]: x for x in tsv.cast_failures(good).collect()}
     assert fails["sodium_100g"]["n_failed"] == 1 and fails["energy-kcal_100g"]["n_missing"] == 1
     assert all(x["n_missing"] + x["n_parsed"] + x["n_failed"] == 2 for x in fails.values())
+
+
+def test_quotes_anywhere_and_only_plain_numbers(spark):
+    # Dump lines made up for the test.
+    many = '"' + '""' * 40000 + '"'
+    lines = [HEADER, row("1", 'a "b\tc" d', ["5d", "5f", "0x1p3", "NaN", "1e3", ".5", "-2.", "+7", "1 2", "Infinity"]), row("2", many, ["1"] * 10)]
+    good, bad = parse(spark, lines)
+    assert bad.count() == 0
+    rows = {r["code"]: r for r in tsv.typed_rows(good).collect()}
+    assert rows["1"]["product_name"] == "a b\tc d" and rows["2"]["product_name"] == '"' * 40000
+    assert [rows["1"][m] for m in MEASURES] == [None] * 4 + [1000.0, 0.5, -2.0, 7.0, None, None]
+    assert sum(r["n_failed"] for r in tsv.cast_failures(good).collect()) == 6
