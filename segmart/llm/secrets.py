@@ -43,7 +43,8 @@ RULES = (
     Rule("assign", r"(?ai)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    # The whole key up to its end line; the begin line alone where the end line is missing.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?s:(?!-----).)*+-----END [A-Z ]*PRIVATE KEY-----)?", 0, 1, version=2),
 )
 
 FINDING = "struct<start:int,kind:string,`end`:int>"
@@ -100,11 +101,11 @@ def scan_secrets(docs: DataFrame, ledger: str, text_col: str = "text", rules: tu
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     blob = F.sha2(text, 256)
     scan_new_blobs(docs.select(blob.alias("blob"), text.alias("text")), ledger, rules)
-    current = F.array(*[F.lit(rule.name) for rule in rules])
-    known = (read_ledger(docs.sparkSession, ledger)
-             .where(F.arrays_overlap("rules", current) & (F.size("findings") > 0))
-             .select("blob", F.inline("findings")).distinct()
-             .where(F.col("kind").isin([rule.kind for rule in rules]))
+    # A scan may have used several rules; only what those of today's versions found counts.
+    current = F.array_intersect("rules", F.array(*[F.lit(rule.name) for rule in rules]))
+    kinds = F.transform(current, lambda name: F.substring_index(name, "@", 1))
+    known = (read_ledger(docs.sparkSession, ledger).where(F.size("findings") > 0)
+             .select("blob", F.inline(F.filter("findings", lambda x: F.array_contains(kinds, x["kind"])))).distinct()
              .select("blob", F.struct("start", rank(F.col("kind"), rules).alias("rank"), "kind", "end").alias("finding"))
              .groupBy("blob").agg(F.sort_array(F.collect_list("finding")).alias("found")))
     spans = F.transform("found", lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
