@@ -10,6 +10,7 @@ they are joined onto the rows after a size check.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,3 +168,29 @@ def distance_to_mean(points: DataFrame, groups: list[str], dims: int,
     means = cluster_means(points, groups, dims, features).drop("n_rows")
     joined = attach_small(points, means, groups, salt_by=["id"])
     return joined.withColumn("distance", sq_distance(F.col(features), F.col("mean"))).drop("mean")
+
+
+def on_plane(points: DataFrame, features: str) -> DataFrame:
+    """``points`` with ``x`` and ``y``: their places along the two directions of greatest variance.
+
+    Means and covariances are aggregated in one pass over the centred vectors,
+    and only those few numbers reach the Spark driver.  Each direction is signed
+    so that its largest element is positive.  A direction without variance, or
+    that vectors of one element don't have, gives 0.
+    """
+    dims = points.agg(F.max(F.size(features))).first()[0] or 0
+    at = lambda i: F.element_at(features, i + 1)
+    means = list(points.agg(F.count("*"), *[F.avg(at(i)) for i in range(dims)]).first())[1:]
+    pairs = [(i, j) for i in range(dims) for j in range(i, dims)]
+    shared = list(points.agg(F.count("*"), *[F.covar_pop(at(i) - means[i], at(j) - means[j]) for i, j in pairs]).first())[1:]
+    spread = np.zeros((dims, dims))
+    for (i, j), value in zip(pairs, shared):
+        spread[i, j] = spread[j, i] = value
+    sizes, axes = np.linalg.eigh(spread)
+    columns = {}
+    for name, axis in zip("xy", [1, 2]):
+        along = axes[:, -axis] if axis <= dims and sizes[-axis] > 0 else np.zeros(dims)
+        if dims and along[np.abs(along).argmax()] < 0:
+            along = -along
+        columns[name] = sum(((at(i) - means[i]) * float(along[i]) for i in range(dims)), F.lit(0.0))
+    return points.withColumns(columns)

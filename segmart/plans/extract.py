@@ -10,12 +10,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmart.config import MEASURES, new_run_dir
+from segmart.config import DUMP_HEADER_MEASURES, MEASURES, new_run_dir
+from segmart.functions.text import strip_cr
 from segmart.operators.dedup import filled_floats
 from segmart.operators.rowids import ordered_ids, scan_order_ids
 from segmart.sources import tsv
 from segmart.sources.csv import export_csv, load_csv_positional
 from segmart.sources.tables import read_table
+from segmart.sources.text import read_numbered_lines
 
 log = logging.getLogger(__name__)
 
@@ -89,18 +91,41 @@ def dump_tsv_load(spark: SparkSession, base_dir: str) -> DataFrame:
     failure flag per measure, the failures are counted from that table, and
     the table without the flags is returned.
     """
-    run = new_run_dir(spark, "dump_tsv_load")
-    _, good = parse_dump_files(read_table(spark, base_dir, "dump_lines"), f"{run}/quarantine")
+    return load_lines(read_table(spark, base_dir, "dump_lines"), new_run_dir(spark, "dump_tsv_load"))
+
+
+def load_lines(lines: DataFrame, run: str) -> DataFrame:
+    """Typed rows of ``(file, line_no, line)``, stored under the new folder ``run`` beside the quarantined lines."""
+    _, good = parse_dump_files(lines, f"{run}/quarantine")
     flags = [f"_failed_{m}" for m in MEASURES]
     flagged = good.select("*", *tsv.failure_flags(good))
     tsv.typed_rows(flagged, keep=flags).write.parquet(f"{run}/rows")
-    stored = spark.read.parquet(f"{run}/rows")
+    stored = lines.sparkSession.read.parquet(f"{run}/rows")
     counts = stored.agg(*[F.count(F.when(F.col(f), 1)).alias(f) for f in flags]).first()
     for m, f in zip(MEASURES, flags):
         log.info("cast failures in %s: %d", m, counts[f])
     return stored.drop(*flags)
 
 
+def import_dump_files(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """The measure table made from the TSV dump files under ``folder``.
+
+    Good lines are numbered from 0 by file path and line, missing and unparsable
+    measures become 0, and the numbered extract is loaded under a key check.  A
+    header without one of the measures fails the load.  Everything stored on the
+    way, malformed lines included, lies under the new folder ``run``.
+    """
+    lines = read_numbered_lines(spark, folder)
+    names = tsv.split_fields(strip_cr(F.col("line")))
+    lacking = F.array_except(F.array(*[F.lit(m) for m in DUMP_HEADER_MEASURES]), names)
+    bad = lines.where("line_no = 1").select("file", lacking.alias("lacking")).where(F.size("lacking") > 0).first()
+    if bad:
+        raise ValueError(f"the header of {bad['file']} lacks {', '.join(bad['lacking'])}")
+    rows = filled_floats(load_lines(lines, run), MEASURES)
+    export_csv(ordered_ids(rows, "file", "line_no", "id").select("id", *MEASURES), f"{run}/extract")
+    return load_extract(spark, f"{run}/extract", f"{run}/food_measures")
+
+
 def tsv_cast_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing, parsed and unparsable field counts per measure column of the raw dump files."""
     _, good = parse_dump_files(read_table(spark, base_dir, "dump_lines"))

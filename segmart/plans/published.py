@@ -147,6 +147,50 @@ def _latest_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_points(spark, base_dir, run[0] if run else "")
 
 
+def cluster_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each point of the latest run on the plane of the two directions along which the mart varies most."""
+    return runs.on_plane(_latest_points(spark, base_dir), "features").select("id", "prediction", "x", "y")
+
+
+def cluster_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which product categories each cluster of the latest run holds, and how over-represented they are.
+
+    Per label and tag: the cluster's ids with the tag, their share of the
+    cluster's ids, and that share divided by the tag's share of all ids.  Ids of
+    products without a tag are left out.
+    """
+    assignments = _assignments(spark, base_dir)
+    run = runs.latest_runs(assignments, 1)
+    labels = runs.run_labels(assignments.where(F.col("run_id") == (run[0] if run else ""))).select("id", "prediction")
+    codes = read_table(spark, base_dir, "measure_codes").select("id", F.trim("code").alias("code")).distinct()
+    tags = (read_table(spark, base_dir, "product_dump")
+            .select(F.trim("code").alias("code"), F.explode("categories_tags").alias("tag")).where("tag IS NOT NULL").distinct())
+    tagged = labels.join(codes, "id").join(tags, "code").select("prediction", "id", "tag").distinct()
+    # One row per id comes first, so that the number of ids is right however many tags they have.
+    sizes = tagged.select("prediction", "id").distinct().groupBy("prediction").agg(F.count("*").alias("size"))
+    sizes = sizes.withColumn("total", F.sum("size").over(Window.partitionBy(F.lit(0))))
+    counts = tagged.groupBy("prediction", "tag").agg(F.count("*").alias("n_ids"))
+    counts = counts.withColumn("tag_ids", F.sum("n_ids").over(Window.partitionBy("tag")))
+    share = F.col("n_ids") / F.col("size")
+    return counts.join(sizes, "prediction").select(
+        "prediction", "tag", "n_ids", share.alias("share"), (share / (F.col("tag_ids") / F.col("total"))).alias("lift"))
+
+
+CLUSTER_CATEGORIES_SQL = """
+WITH latest AS (SELECT run_id FROM cluster_assignments WHERE run_id IS NOT NULL
+                GROUP BY run_id ORDER BY max(sent_at) DESC NULLS LAST, run_id DESC LIMIT 1),
+labels AS (SELECT DISTINCT id, prediction FROM cluster_assignments JOIN latest USING (run_id)),
+tags AS (SELECT DISTINCT trim(code) AS code, unnest(categories_tags) AS tag FROM product_dump),
+tagged AS (SELECT DISTINCT l.id, prediction, tag FROM labels l JOIN measure_codes m ON l.id = m.id
+           JOIN tags t ON trim(m.code) = t.code WHERE tag IS NOT NULL)
+SELECT prediction, tag, n_ids, n_ids / in_cluster AS share, n_ids / in_cluster / (with_tag / ids) AS lift
+FROM (SELECT prediction, tag, count(*) AS n_ids FROM tagged GROUP BY prediction, tag)
+JOIN (SELECT prediction, count(DISTINCT id) AS in_cluster FROM tagged GROUP BY prediction) USING (prediction)
+JOIN (SELECT tag, count(*) AS with_tag FROM tagged GROUP BY tag) USING (tag)
+CROSS JOIN (SELECT count(DISTINCT id) AS ids FROM tagged)
+"""
+
+
 def centre_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each point of the latest run with its squared distance to its own cluster mean."""
     pts = _latest_points(spark, base_dir)

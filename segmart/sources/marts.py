@@ -63,7 +63,10 @@ def quarantine(mart: DataFrame, dims: int = 11, key: str = "id",
 
 def clustering_points(mart: DataFrame, dims: int = 11, key: str = "id",
                       vector: str = MART_VECTOR, out: str = "features") -> DataFrame:
-    """The usable mart rows, decoded, one per id: the input of every clustering job.
+    """The mart rows with a vector, decoded, one per id: the input of every clustering job.
+
+    A vector that is malformed, of another length or not finite is an error that
+    names its row; ``quarantine`` lists all such rows.
 
     Rows of the mart that share an id are copies, so keeping one per id loses
     nothing.  The rows are hash-partitioned by key into a fixed number of
@@ -72,7 +75,10 @@ def clustering_points(mart: DataFrame, dims: int = 11, key: str = "id",
     so a seeded fit sees the same partitions in the same order on every run,
     cached or not.
     """
-    ok = mart.where(quarantine_reason(F.col(vector), dims).isNull())
+    reason = quarantine_reason(F.col(vector), dims)
+    refuse = F.raise_error(F.concat(F.lit("unusable mart vector of "), F.coalesce(F.col(key).cast("string"), F.lit("NULL")),
+                                    F.lit(": "), reason)).cast("boolean")
+    ok = mart.where(F.when(reason.isNull(), True).when(reason == "null_vector", False).otherwise(refuse))
     decoded = decode_mart(ok, key, vector, out, strict=False)
     return (decoded.repartition(fixed_partitions(mart.sparkSession), key)
             .dropDuplicates([key]).sortWithinPartitions(key))

@@ -1,16 +1,21 @@
 import datetime as dt
 import math
+import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from segmart.plans.clustering import cluster_database_table
+from segmart.plans.extract import import_dump_files
 from segmart.plans.marts import write_mart_json
 from segmart.sinks import assignments as store
 from segmart.sinks.versioned import read_current, write_version
 from segmart.sources import jdbc
 from segmart.sources.csv import MEASURE_TABLE_DDL, export_csv, load_csv_positional
-from segmart.sources.marts import read_mart_json
+from segmart.sources.marts import clustering_points, read_mart_json
+from segmart.sources.text import read_numbered_lines
+from segmart.sources.tsv import BOUND_FIELDS
 
 NAN, INF = float("nan"), float("inf")
 
@@ -68,12 +73,13 @@ def test_publish_once_is_idempotent(spark, scratch):
     base = spark.createDataFrame([(1, 0, "a", t), (1, 0, "a", t), (2, 1, None, None)], store.ASSIGNMENT_SCHEMA)
     store.write_table(base, table)
     labels = spark.createDataFrame([(i, i % 3) for i in range(10)], "id bigint, prediction int")
-    store.append_labels(labels.where("id < 4"), table, "r", t)  # an interrupted attempt
+    # Interrupted attempts: repeated rows, and another label for an id.
+    store.append_labels(labels.where("id < 4"), table, "r", t)
+    store.append_labels(labels.where("id < 4").withColumn("prediction", F.lit(7)), table, "r", t)
     for _ in range(3):
         store.publish_once(labels, table, "r", t)
     out = store.read_table(spark, table)
-    assert out.where("run_id = 'r'").count() == 10
-    assert out.where("run_id = 'r'").select("id").distinct().count() == 10
+    assert sorted((r.id, r.prediction) for r in out.where("run_id = 'r'").collect()) == [(i, i % 3) for i in range(10)]
     assert out.where("run_id IS NULL").count() == 1 and out.where("run_id = 'a'").count() == 2
     assert store.committed_runs(spark, table).where("run_id = 'r'").count() == 1
 
@@ -89,3 +95,52 @@ def test_jdbc_append_twice_and_parallel_scan(spark):
     for parts, lo, hi in [(1, 0, 10), (4, 0, 10), (7, 20, 30)]:
         scanned = jdbc.read_table_parallel(spark, url, "P", "id", lo, hi, parts, props)
         assert sorted(map(tuple, scanned.collect())) == sorted(map(tuple, rows.unionAll(rows).collect()))
+
+
+def test_database_table_is_clustered_into_its_prediction_table(spark, scratch):
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    rows = [(i, *[float((i * j) % 7) if i % 5 else None for j in range(1, 11)]) for i in range(60)]
+    jdbc.create_table(spark.createDataFrame(rows, MEASURE_TABLE_DDL), url, "M", MEASURE_TABLE_DDL.replace("float", "REAL"), props)
+    jdbc.create_table(spark.createDataFrame([(1, 9), (1, 9)], "id bigint, prediction int"), url, "P",
+                      "id BIGINT, prediction INTEGER", props)
+    for mode, appended in [("dry", 0), ("send", 60), ("send", 60)]:
+        assert cluster_database_table(spark, url, "M", "P", f"{scratch}/service", k=3, mode=mode, properties=props) == appended
+    got = sorted(map(tuple, spark.read.jdbc(url, "P", properties=props).collect()))
+    assert [r for r in got if r[1] == 9] == [(1, 9), (1, 9)]
+    assert sorted(i for i, p in got if 0 <= p < 3) == sorted(2 * list(range(60)))
+
+
+def test_dump_files_are_numbered_and_loaded_however_they_are_split(spark, scratch):
+    # Made-up dump files; the second has its columns in another order.
+    head = BOUND_FIELDS
+    line = lambda names, values: "\t".join(values.get(n, "") for n in names)
+    first = ["\t".join(head), line(head, {"fat_100g": "1.5"}), "", "too\tshort", line(head, {"fat_100g": "5d", "energy_100g": "inf"}) + "\r"]
+    second = ["\t".join(head[::-1])] + [line(head[::-1], {"fat_100g": str(i), "product_name": "x" * i}) for i in range(40)]
+    os.makedirs(f"{scratch}/in/a b")
+    for name, lines in [("a b/1+.tsv", first), ("b.tsv", second)]:
+        with open(f"{scratch}/in/{name}", "w", newline="") as file:
+            file.write("\n".join(lines) + "\n")
+    for size in ("134217728", "100"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            lines = read_numbered_lines(spark, f"{scratch}/in").orderBy("file", "line_no").collect()
+            assert [(r.line_no, r.line) for r in lines] == [*enumerate(first, 1), *enumerate(second, 1)]
+            assert lines[0].file.endswith("/in/a b/1+.tsv")
+            got = import_dump_files(spark, f"{scratch}/in", f"{scratch}/load{size}").orderBy("id").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert [(r.id, r.fat_100g, r.energy_100g) for r in got] == [(0, 1.5, 0), (1, 0, INF)] + [(i + 2, i, 0) for i in range(40)]
+    with open(f"{scratch}/in/c.tsv", "w") as file:
+        file.write("code\tfat_100g\n")
+    with pytest.raises(ValueError, match="lacks"):
+        import_dump_files(spark, f"{scratch}/in", f"{scratch}/bad")
+
+
+def test_unusable_mart_vector_is_an_error_that_names_its_row(spark):
+    ddl = "id bigint, stdized_features struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+    good, bad = (1, None, None, [1.0, 2.0]), (1, None, None, [1.0, NAN])
+    points = lambda rows: clustering_points(spark.createDataFrame(rows, ddl), dims=2).collect()
+    assert [tuple(r) for r in points([(1, good), (1, good), (2, None)])] == [(1, [1.0, 2.0])]
+    with pytest.raises(Exception, match="unusable mart vector of 77: nonfinite"):
+        points([(1, good), (77, bad)])
