@@ -152,6 +152,35 @@ def cluster_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.on_plane(_latest_points(spark, base_dir), "features").select("id", "prediction", "x", "y")
 
 
+def _labelled_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(id, prediction, code) for the ids of the latest run whose product is known."""
+    assignments = _assignments(spark, base_dir)
+    run = runs.latest_runs(assignments, 1)
+    labels = runs.run_labels(assignments.where(F.col("run_id") == (run[0] if run else ""))).select("id", "prediction")
+    codes = read_table(spark, base_dir, "measure_codes").select("id", F.trim("code").alias("code")).distinct()
+    return labels.join(codes, "id")
+
+
+def labels_by_creator(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per contributing account and label of the latest run: the ids whose product the account has edited.
+
+    A product that several accounts have edited counts for each of them, once.
+    """
+    editors = read_table(spark, base_dir, "product_dump").select(F.trim("code").alias("code"), "creator").distinct()
+    pairs = _labelled_products(spark, base_dir).join(editors, "code").select("creator", "prediction", "id").distinct()
+    return pairs.groupBy("creator", "prediction").agg(F.count("*").alias("n_ids"))
+
+
+LABELS_BY_CREATOR_SQL = """
+WITH latest AS (SELECT run_id FROM cluster_assignments WHERE run_id IS NOT NULL
+                GROUP BY run_id ORDER BY max(sent_at) DESC NULLS LAST, run_id DESC LIMIT 1)
+SELECT creator, prediction, count(DISTINCT a.id) AS n_ids
+FROM cluster_assignments a JOIN latest USING (run_id) JOIN measure_codes m ON a.id = m.id
+JOIN product_dump d ON trim(d.code) = trim(m.code)
+GROUP BY creator, prediction
+"""
+
+
 def cluster_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which product categories each cluster of the latest run holds, and how over-represented they are.
 
@@ -159,13 +188,9 @@ def cluster_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     cluster's ids, and that share divided by the tag's share of all ids.  Ids of
     products without a tag are left out.
     """
-    assignments = _assignments(spark, base_dir)
-    run = runs.latest_runs(assignments, 1)
-    labels = runs.run_labels(assignments.where(F.col("run_id") == (run[0] if run else ""))).select("id", "prediction")
-    codes = read_table(spark, base_dir, "measure_codes").select("id", F.trim("code").alias("code")).distinct()
     tags = (read_table(spark, base_dir, "product_dump")
             .select(F.trim("code").alias("code"), F.explode("categories_tags").alias("tag")).where("tag IS NOT NULL").distinct())
-    tagged = labels.join(codes, "id").join(tags, "code").select("prediction", "id", "tag").distinct()
+    tagged = _labelled_products(spark, base_dir).join(tags, "code").select("prediction", "id", "tag").distinct()
     # One row per id comes first, so that the number of ids is right however many tags they have.
     sizes = tagged.select("prediction", "id").distinct().groupBy("prediction").agg(F.count("*").alias("size"))
     sizes = sizes.withColumn("total", F.sum("size").over(Window.partitionBy(F.lit(0))))
