@@ -1,8 +1,8 @@
 """Recognise licence texts by the digest of their canonical form.
 
-Case, punctuation, copyright lines and equivalent spellings don't change what a
-licence says, so they are normalised away before an entire text is hashed.  The
-digests are then joined with those of known licences.
+Case, punctuation, copyright lines, the holder's name and equivalent spellings
+don't change what a licence says, so they are normalised away before an entire
+text is hashed.  The digests are then joined with those of known licences.
 """
 
 from __future__ import annotations
@@ -76,6 +76,20 @@ NOTICES = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"),
 }
 
+# Clauses that name the copyright holder, as canonical words, each with the form that is kept.
+HOLDERS = {
+    r"\bneither the names? of .{1,200}? nor the names of (?:its|their|any) contributors\b":
+        "neither the name of the copyright owner nor the names of its contributors",
+    r"\bthis software is provided by .{1,200}? as is and any express\b":
+        "this software is provided by the copyright owner and contributors as is and any express",
+    r"\bin no event shall .{1,200}? or contributors be liable\b":
+        "in no event shall the copyright owner or contributors be liable",
+}
+
+# Copyright lines: with a sign or a place to fill in, or with a year.
+RIGHTS = (r"(?im)^[ \t*#/;-]*(?:(?:copyright[ \t:]*(?:\(c\)|[©<\[{])|©)[^\n]*|(?:copyright\b|\(c\))[^\n]*\d{4}[^\n]*"
+          r"|all rights reserved\.?[ \t\r]*)$")
+
 
 def one_spelling(words: Column) -> Column:
     """Words parted by single spaces, with equivalent spellings made the same."""
@@ -84,21 +98,35 @@ def one_spelling(words: Column) -> Column:
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of the text as lower-case words, without punctuation, copyright lines and empty lines."""
-    rights = r"(?im)^[ \t*#/;-]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$|^[ \t*#/;-]*all rights reserved\.?[ \t\r]*$"
-    words = F.regexp_replace(F.lower(F.regexp_replace(text, rights, "")), r"[^\p{L}\p{N}\n]+", " ")
+    """The lines of the text as lower-case words, without punctuation, copyright lines and empty lines.
+
+    A line that begins with "(c)" and has no year is a copyright line only before
+    the first "(b)"; after it, it is the third item of a list.
+    """
+    low = F.lower(F.regexp_replace(text, RIGHTS, ""))
+    head = F.substring_index(low, "(b)", 1)
+    low = F.concat(F.regexp_replace(head, r"(?m)^[ \t*#/;-]*\(c\)[^\n]*$", ""), F.substr(low, F.length(head) + 1))
+    words = F.regexp_replace(low, r"[^\p{L}\p{N}\n]+", " ")
     return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
+def joined(lines: Column) -> Column:
+    """Canonical form of an entire text from its canonical lines."""
+    return reduce(lambda done, pair: F.regexp_replace(done, *pair), HOLDERS.items(), one_spelling(F.array_join(lines, " ")))
+
+
 def canonical(text: Column) -> Column:
     """Canonical form of an entire text; what is left of the line breaks are spaces."""
-    return one_spelling(F.array_join(canonical_lines(text), " "))
+    return joined(canonical_lines(text))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``(licence, text)``: the full texts shipped with the package and the one-line notices."""
+    """``(licence, text)``: the full texts shipped with the package and the one-line notices.
+
+    Further wordings of a licence are files named ``<licence>_<wording>.txt``.
+    """
     folder = resources.files("segmart.llm").joinpath("licence_texts")
-    full = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in folder.iterdir() if file.name.endswith(".txt")]
+    full = [(file.name.removesuffix(".txt").split("_")[0], file.read_text("utf-8")) for file in folder.iterdir() if file.name.endswith(".txt")]
     return spark.createDataFrame(sorted(full) + [(name, text) for name, texts in NOTICES.items() for text in texts],
                                  "licence string, text string")
 
@@ -122,7 +150,7 @@ def find_licences(docs: DataFrame, known: DataFrame, text_col: str = "text") ->
     # Only known texts this short can stand on one line; spellings change a line's length by little.
     longest = known.select(F.coalesce(F.max(F.when(~F.trim("text").contains("\n"), F.length("text"))), F.lit(0))).first()[0]
     lines = F.filter("lines", lambda line: F.length(line) <= 2 * longest)
-    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), one_spelling(F.array_join("lines", " ")).alias("form"))),
+    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), joined(F.col("lines")).alias("form"))),
                      F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), one_spelling(line).alias("form"))))
     hits = (docs.select(F.sha2(text, 256).alias("text_digest"), canonical_lines(text).alias("lines"))
             .select("text_digest", F.inline(units)).select("text_digest", "whole", F.sha2("form", 256).alias("digest"))

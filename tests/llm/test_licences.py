@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from segmart.llm.licences import canonical, find_licences, known_licences
@@ -23,3 +25,25 @@ def test_documents_match_entire_texts_and_lines(spark):
                    (4, "", []), (5, "", []), (6, "", [])]
     assert find_licences(docs.where(F.lit(False)), known).count() == 0
     assert find_licences(docs, known.where(F.lit(False))).where("licence IS NOT NULL").count() == 0
+
+
+def test_licences_of_any_holder(spark):
+    known = known_licences(spark)
+    own = r"(?im)^[ \t]*copyright[ \t]*(\(c\)|\[)[^\n]*$"
+    lines = ["Copyright (c) 2011 Jane Doe", "Copyright (c) Jane Doe", "Copyright (c) <year> <copyright holders>", "(c) Jane Doe",
+             "© Jane Doe", "Copyright [yyyy] [name of copyright owner]"]
+    texts = [(r.licence, r.text) for r in known.where("length(text) > 500").collect()]
+    assert [name for name, _ in texts].count("BSD-3-Clause") == 2
+    rows = [(name, line + "\n" + re.sub(own, "", text)) for name, text in texts for line in lines]
+    bsd = next(text for name, text in texts if name == "BSD-3-Clause" and "University" in text)
+    rows += [("BSD-3-Clause", re.sub("The Regents of the University of California|the University|the regents", holder, bsd, flags=re.I))
+             for holder in ("Example Inc.", "the copyright holder", "Jane Doe")]
+    rows += [(None, bsd.replace("Neither the name", "Both the name"))]
+    docs = spark.createDataFrame(rows, "expected string, text string")
+    assert find_licences(docs, known).where("NOT licence <=> expected").select("expected", F.substring("text", 1, 60)).collect() == []
+
+
+def test_third_list_items_are_no_copyright_lines(spark):
+    texts = ["(c) Jane Doe\nwords (a) one\n(b) two\n(c) three", "words (a) one (b) two (c) three"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(canonical(F.col("text")).alias("c")).collect()
+    assert {r.c for r in rows} == {"words a one b two c three"}
