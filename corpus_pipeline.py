@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from segmart.config import new_run_dir
 from segmart.llm.common import stored
 from segmart.llm.decontamination import find_passages
-from segmart.llm.mixing import mix
+from segmart.llm.mixing import mixed_documents
 from segmart.llm.secrets import mask_secrets, scan_secrets
 from segmart.llm.simhash import near_duplicates
 from segmart.llm.toxicity import toxicity, train
@@ -47,8 +47,8 @@ def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many copies of each document the weighted mix of sources takes."""
-    return mix(docs)
+    """The documents that the weighted mix of sources takes, with the number of ``copies`` of each."""
+    return mixed_documents(docs)
 
 
 STAGES = [

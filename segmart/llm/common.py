@@ -28,6 +28,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored with a last column ``_row`` that numbers its rows, repeated ones and those without an id included."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def sample_rows(df: DataFrame, key: str, rows: int, seed: int = 42) -> DataFrame:
     """The ``rows`` rows with the smallest seeded hash of ``key``: a repeatable sample."""
     return df.orderBy(F.xxhash64(F.col(key), F.lit(seed)), F.col(key)).limit(rows)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmart.llm.common import WORD, stored
+from segmart.llm.common import WORD, numbered, stored
 from segmart.sources.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -79,11 +79,12 @@ def fill_budget(counts: dict[int, int], budget: int, slack: int = 8192) -> dict[
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: tuple[float, ...] = WEIGHTS, share: float = 1.0, most: float = 3.0, seed: int = 42,
-        buckets: int = 1024) -> DataFrame:
+        buckets: int = 1024, keep: tuple[str, ...] = ()) -> DataFrame:
     """How often each document is taken so that the sources get their weighted share of all words.
 
     Columns: ``doc_id``, ``source``, ``size`` (words of the text, NULL: 0),
-    ``source_size``, ``target`` (words wanted from its source) and ``copies``.
+    ``source_size``, ``target`` (words wanted from its source) and ``copies``,
+    then the columns of ``docs`` named in ``keep``.
     ``weights`` repeat over the sources in code-point order, NULL last.  A source
     whose target exceeds its size is repeated whole first, and no document is
     taken more than ``ceil(most)`` times.  Documents without words are taken as
@@ -94,10 +95,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     are ranked in ``buckets`` hash ranges, so that a length shared by a third of
     all documents is spread over many tasks.
     """
-    order = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    text_hash = F.xxhash64(F.col(text_col), F.lit(seed))
+    order = F.when(F.col("doc_id").isNull(), F.col("text_hash")).otherwise(F.xxhash64(F.col("doc_id"), F.lit(seed)))
     sized = stored(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
+        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+        text_hash.alias("text_hash"), *keep)
         .withColumn("bucket", F.pmod(order, F.lit(buckets))), "mixing_sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -126,12 +129,25 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     offsets = offsets.join(chosen.withColumnsRenamed({"source": "s", "size": "l"}),
                            F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("l"))).drop("s", "l")
     offsets = offsets.withColumnsRenamed({"source": "s", "size": "l", "bucket": "b"})
-    place = F.row_number().over(Window.partitionBy("source", "size", "bucket").orderBy(order, "doc_id"))
+    place = F.row_number().over(Window.partitionBy("source", "size", "bucket").orderBy(order, "doc_id", "text_hash"))
     return (sized.withColumn("place", place)
             .join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("l"))
                   & (F.col("bucket") == F.col("b")))
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("whole") + (F.col("place") + F.col("before") <= F.col("extra")).cast("bigint")).alias("copies")))
+                    (F.col("whole") + (F.col("place") + F.col("before") <= F.col("extra")).cast("bigint")).alias("copies"),
+                    *keep))
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The documents that the mix takes, all their columns, with a last column ``copies``: how often each is taken.
+
+    ``options`` are those of ``mix``.  Documents that the mix leaves out are
+    dropped.  Each row has its own number of copies, also where ids repeat or are
+    NULL; a column already named ``copies`` is replaced.
+    """
+    rows = numbered(docs.drop("copies"), "mixing_documents")
+    taken = mix(rows, keep=("_row",), **options).where("copies > 0").select("_row", "copies")
+    return rows.join(taken, "_row").select(*[rows[c] for c in rows.columns if c != "_row"], "copies")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
