@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmart.config import new_run_dir
-from segmart.llm.common import stored
+from segmart.llm.common import numbered, stored
 from segmart.llm.decontamination import find_passages
 from segmart.llm.mixing import mixed_documents
 from segmart.llm.secrets import mask_secrets, scan_secrets
@@ -26,11 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; of repeated ids one row stays."""
-    classes = near_duplicates(docs.select("doc_id", "text"))
-    kept = classes.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept.withColumnRenamed("doc_id", "kept_id"),
-                                                F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """The document with the smallest id of each group of near-duplicates.
+
+    Groups are made of rows, so different texts stay, also without an id or under
+    the same one.  Documents without an id come last in their group, and the hash
+    of the text decides between equal ids.
+    """
+    rows = numbered(docs, "near_duplicate_documents")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    kept = (near_duplicates(rows, "_row").join(rows.select("_row", first.alias("first")), "_row")
+            .groupBy("component_id").agg(F.min("first").getField("_row").alias("_row")))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
