@@ -78,18 +78,38 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.bias + np.array(sums, float), -30, 30)))
 
 
-def fit_weights(x: np.ndarray, y: np.ndarray, apart: np.ndarray, fairness: float, lasso: float,
+def changes(swaps: list[list[list[int]]], features: int) -> np.ndarray:
+    """Mean outer product of the changes that swaps make to the features, over all texts with swaps.
+
+    Each text has a list of swaps, and each swap lists the features it adds, as
+    ``place + 1``, and removes, as ``-(place + 1)``.  All swaps of all texts count;
+    those of one text share its weight, so texts that name many groups don't
+    drown out a group that is seldom named.
+    """
+    weights = Counter()
+    for own in swaps:
+        for swap in own:
+            weights[tuple(swap)] += 1 / len(own)
+    total = np.zeros((features, features))
+    for swap, weight in weights.items():
+        places = np.abs(swap).astype(int) - 1
+        total[np.ix_(places, places)] += weight * np.outer(np.sign(swap), np.sign(swap))
+    return (total / max(sum(map(bool, swaps)), 1)).astype(np.float32)
+
+
+def fit_weights(x: np.ndarray, y: np.ndarray, changed: np.ndarray, fairness: float, lasso: float,
                 steps: int = 300) -> tuple[float, np.ndarray]:
-    """Bias and weights of least ``log loss + fairness * mean (apart @ w)^2 + lasso * |w|``.
+    """Bias and weights of least ``log loss + fairness * w @ changed @ w + lasso * |w|``.
 
-    ``apart`` has one row for each swapped text: its features minus those of the
-    original.  Solved by accelerated proximal gradient steps.
+    ``changed`` is the mean outer product of the feature changes of swapped texts,
+    so the middle term is the mean squared change of score.  Solved by accelerated
+    proximal gradient steps.
     """
     design = np.hstack([np.ones((len(x), 1), np.float32), x])
-    gap = np.hstack([np.zeros((len(apart), 1), np.float32), apart])
+    gap = np.pad(changed, ((1, 0), (1, 0)))
     v = np.ones(design.shape[1], np.float32)
     for _ in range(20):  # the largest curvature, by power iteration
-        v = design.T @ (design @ v) / (4 * len(x)) + 2 * fairness * (gap.T @ (gap @ v)) / max(len(gap), 1)
+        v = design.T @ (design @ v) / (4 * len(x)) + 2 * fairness * (gap @ v)
         curvature = float(np.linalg.norm(v))
         v /= curvature
     rate = 1 / (1.1 * curvature)
@@ -98,7 +118,7 @@ def fit_weights(x: np.ndarray, y: np.ndarray, apart: np.ndarray, fairness: float
     ahead, y = w, y.astype(np.float32)
     for _ in range(steps):
         wrong = 1 / (1 + np.exp(-np.clip(design @ ahead, -30, 30))) - y
-        slope = design.T @ wrong / len(y) + 2 * fairness * (gap.T @ (gap @ ahead)) / max(len(gap), 1)
+        slope = design.T @ wrong / len(y) + 2 * fairness * (gap @ ahead)
         new = ahead - rate * slope
         new[1:] = np.sign(new[1:]) * np.maximum(np.abs(new[1:]) - rate * lasso, 0)
         faster = (1 + (1 + 4 * momentum ** 2) ** 0.5) / 2
@@ -138,14 +158,16 @@ def fit(sample: DataFrame, features: int = 2000, fairness: float = 10.0, lasso:
     place = {name: i for i, name in enumerate(names)}
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        here = lambda text: sorted(place[f] for f in features_of(text) & place.keys())
+        here = lambda text: {place[f] for f in features_of(text) & place.keys()}
         for frame in frames:
-            yield pd.DataFrame({"label": frame["label"], "found": [here(t) for t in frame["text"]],
-                                "others": [[here(s) for s in swapped(t, groups)] for t in frame["text"]]})
+            found = [here(t) for t in frame["text"]]
+            swaps = [[sorted([i + 1 for i in other - own] + [-i - 1 for i in own - other])
+                      for other in map(here, swapped(t, groups))] for t, own in zip(frame["text"], found)]
+            yield pd.DataFrame({"label": frame["label"], "found": [sorted(own) for own in found], "swaps": swaps})
 
-    rows = sample.mapInPandas(encode, "label double, found array<int>, others array<array<int>>").collect()
+    rows = sample.mapInPandas(encode, "label double, found array<int>, swaps array<array<int>>").collect()
     sample.unpersist()
-    rows.sort(key=lambda r: (r["label"], r["found"]))
+    rows.sort(key=lambda r: (r["label"], r["found"], r["swaps"]))
 
     def presence(lists: list[list[int]]) -> np.ndarray:
         matrix = np.zeros((len(lists), len(names)), np.float32)
@@ -153,10 +175,8 @@ def fit(sample: DataFrame, features: int = 2000, fairness: float = 10.0, lasso:
             row[found] = 1
         return matrix
 
-    pairs = [(r["found"], other) for r in rows for other in r["others"]][:len(rows)]
-    apart = presence([b for _, b in pairs]) - presence([a for a, _ in pairs])
     bias, weights = fit_weights(presence([r["found"] for r in rows]), np.array([r["label"] for r in rows]),
-                                apart, fairness, lasso)
+                                changes([r["swaps"] for r in rows], len(names)), fairness, lasso)
     return Model(bias, {name: float(w) for name, w in zip(names, weights) if w})
 
 

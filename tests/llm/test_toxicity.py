@@ -47,3 +47,17 @@ def test_held_out_accuracy(spark, sf001):
     labels = spark.read.parquet(sf001 + "/labels.parquet").where("toxic IS NOT NULL")
     right = scored.join(labels, "doc_id").where("held_out").agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0]
     assert right > 0.9
+
+
+def test_groups_named_only_in_toxic_texts_gain_no_weight(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(600):  # made-up sentences
+        words = rng.choices(FILLER, k=12)
+        if i % 3:
+            rows.append((" ".join(words + ["black", "white", "young", "men"]), 0.0))
+        else:
+            rows.append((" ".join(words + ["immigrants"] + ["idiot"] * (rng.random() < 0.7)), 1.0))
+    model = fit(spark.createDataFrame(rows, "text string, label double"))
+    assert abs(model.weights.get("immigrants", 0.0)) < 0.1
+    assert model.score(["immigrants saw the river"])[0] - model.score(["people saw the river"])[0] < 0.05
