@@ -9,6 +9,7 @@ of diagonals; bands that reach the bound are verified by a banded alignment.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmart.config import new_run_dir
+from segmart.llm.common import numbered
 from segmart.sources.tables import read_table
 
 MATCH = "item_id:bigint,start:int,`end`:int,edits:int"
@@ -175,16 +178,27 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     An item of ``n`` characters may differ by ``rate * n`` edits; case and the
     kind of ASCII white space don't count.  ``start`` and ``end`` (exclusive) are
     code points of the text.  Items are compared in blocks of ``block``
-    characters, each with every document, and documents are not shuffled.  Items
+    characters, each with every document.  A benchmark of one block is compared
+    when the result is read.  Of a larger one, each block is compared in a job of
+    its own that stores its matches, so memory doesn't grow with the benchmark.  Items
     of under ``q`` characters or without an id are too short to tell and match
     nothing, as do NULL and empty texts.  All rows stay, repeated ones included;
     a column already named ``passages`` is replaced.
     """
     docs = docs.drop("passages")
-    found = [passages(F.col(text_col), ids, texts, q, rate)
-             for ids, texts in item_blocks(benchmark, id_col, item_col, q, block)]
     none = F.array().cast(f"array<struct<{MATCH}>>")
-    return docs.withColumn("passages", F.concat(*found) if found else none)
+    blocks = item_blocks(benchmark, id_col, item_col, q, block)
+    first, second = next(blocks, None), next(blocks, None)
+    if second is None:
+        return docs.withColumn("passages", passages(F.col(text_col), *first, q, rate) if first else none)
+    rows, path = numbered(docs, "passage_documents"), new_run_dir(docs.sparkSession, "passages")
+    for n, (ids, texts) in enumerate(chain([first, second], blocks)):
+        found = rows.select("_row", F.lit(n).alias("n"), passages(F.col(text_col), ids, texts, q, rate).alias("found"))
+        found.where(F.size("found") > 0).write.mode("append").parquet(path)
+    matches = docs.sparkSession.read.schema(found.schema).parquet(path).groupBy("_row").agg(
+        F.flatten(F.array_sort(F.collect_list(F.struct("n", "found"))).getField("found")).alias("passages"))
+    return rows.join(matches, "_row", "left").select(
+        *[rows[c] for c in docs.columns], F.coalesce("passages", none).alias("passages"))
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

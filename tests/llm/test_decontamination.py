@@ -66,3 +66,16 @@ def test_documents_keep_rows_and_columns(spark):
     assert find_passages(docs, bench, block=50).where(F.size("passages") > 0).count() == 4
     assert find_passages(docs, bench.where(F.lit(False))).where(F.size("passages") > 0).count() == 0
     assert find_passages(docs.where(F.lit(False)), bench).count() == 0
+
+
+def test_blocks_of_a_large_benchmark_are_compared_one_at_a_time(spark, capsys):
+    items = [f"item {i} asks how many {w} there are in box number {i * 7919}" for i, w in enumerate(["pears", "nuts", "figs"] * 2)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    rows = [(1, " and ".join(items[:4])), (1, items[5]), (None, items[5]), (None, None), (2, "nothing of the kind")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    whole, parts = find_passages(docs, bench), find_passages(docs, bench, block=50)
+    parts.explain()
+    assert "EvalPython" not in capsys.readouterr().out  # no block is left in the plan
+    assert parts.schema.names == whole.schema.names
+    found = lambda df: sorted((str(r.doc_id), str(r.text), sorted(map(tuple, r.passages))) for r in df.collect())
+    assert found(parts) == found(whole)
