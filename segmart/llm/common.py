@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +40,13 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
 def sample_rows(df: DataFrame, key: str, rows: int, seed: int = 42) -> DataFrame:
     """The ``rows`` rows with the smallest seeded hash of ``key``: a repeatable sample."""
     return df.orderBy(F.xxhash64(F.col(key), F.lit(seed)), F.col(key)).limit(rows)
+
+
+def bounded_slices(column: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
+    """An Arrow column in slices of consecutive rows with about ``size`` bytes each, or a single larger row."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, column.offset * 4) if len(column) else [0]
+    start = 0
+    while start < len(column):
+        end = max(int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1, start + 1)
+        yield column.slice(start, end - start)
+        start = end
