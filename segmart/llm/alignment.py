@@ -10,30 +10,33 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmart.llm.common import bounded_slices, stored
+from segmart.llm.common import bounded_slices, numbered
 from segmart.llm.pieces import SPACE, Encoder, default_model, lists, read_file
 from segmart.sources.tables import read_table
 
 ALIGNED = "struct<n_a:int,n_b:int,groups:string,links:array<bigint>>"
-REMEMBERED = 500_000  # words and windows kept in a task before it starts afresh
+REMEMBERED = 500_000  # windows kept in a task before it starts afresh
 
 
 def default_bytes_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def byte_level_tokens(vocabulary: dict[str, int]) -> list[bytes]:
-    """The bytes of every entry of a byte-level vocabulary, by id.
+# How a byte-level tokenizer cuts a text before it joins bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_level_tokens(entries: list[str]) -> list[bytes]:
+    """The bytes of entries of a byte-level vocabulary.
 
     Visible Latin-1 characters stand for themselves; the other bytes, in
     order, are written as the characters from 256 on.
@@ -41,38 +44,32 @@ def byte_level_tokens(vocabulary: dict[str, int]) -> list[bytes]:
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in visible]
     byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    tokens = [b""] * (max(vocabulary.values()) + 1)
-    for entry, i in vocabulary.items():
-        tokens[i] = bytes(byte[c] for c in entry) if all(c in byte for c in entry) else entry.encode()
-    return tokens
+    return [bytes([byte[c] for c in entry]) for entry in entries]
 
 
 class ByteTokenizer:
-    """A byte-level BPE tokenizer that encodes each word once.
+    """A byte-level BPE tokenizer read from its JSON definition.
 
-    Its pattern never puts a space that follows another character into that
-    character's token, so that a text may be cut before such spaces.
+    A merge is known by its result here.  That is the same as by its pair,
+    because a token's own bytes are always joined in the same order, whatever stands around them.
     """
 
-    WORDS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*)?|\s+")
-
     def __init__(self, definition: str):
-        self.tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
-        self.tokens = byte_level_tokens(self.tokenizer.get_vocab())
-        self.known: dict[str, bytes] = {}
+        model = json.loads(definition)["model"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        merged = dict.fromkeys("".join(pair) for pair in pairs)
+        entries = [entry for entry in model["vocab"] if len(entry) == 1] + list(merged)
+        tokens = byte_level_tokens(entries)
+        self.ids = np.array([model["vocab"][entry] for entry in entries], np.int32)
+        self.tokens = [b""] * (max(model["vocab"].values()) + 1)
+        for i, token in zip(self.ids, tokens):
+            self.tokens[i] = token
+        self.ranks = tiktoken.Encoding("bytes", pat_str=PATTERN, special_tokens={},
+                                       mergeable_ranks={token: rank for rank, token in enumerate(tokens)})
 
     def encode(self, text: str) -> np.ndarray:
-        """Token ids of ``text``; words that the tokenizer changes are left out."""
-        words = self.WORDS.findall(text)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set(words).difference(self.known))
-        for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            ids = encoding.ids
-            same = b"".join([self.tokens[i] for i in ids]) == word.encode()
-            self.known[word] = array("i", ids if same else []).tobytes()
-        return np.frombuffer(b"".join([self.known[word] for word in words]), np.int32)
+        """Token ids of ``text``; names of special tokens are plain text."""
+        return self.ids[self.ranks.encode_to_numpy(text, disallowed_special=())]
 
 
 class Aligner:
@@ -85,24 +82,29 @@ class Aligner:
                                       for i, p in enumerate(map(encoder.plain.id_to_piece, range(size)))]
         self.lengths = [np.array([len(t) for t in tokens]) for tokens in self.tokens]
         self.spaced = [np.array([t.startswith(b" ") for t in tokens]) for tokens in self.tokens]
-        self.known: dict[tuple[bytes, bytes], tuple[str, bytes] | None] = {}  # by the ids of the window
+        self.known: dict[bytes, tuple[str, bytes]] = {}
 
-    def window(self, a: Sequence[int], b: Sequence[int]) -> tuple[str, bytes] | None:
+    def window(self, key: bytes) -> tuple[str, bytes] | None:
         """The groups of a window as text, and the pairs of tokens that end together; None if A and B differ in a byte."""
+        ids = memoryview(key).cast("i").tolist()
+        a, b = ids[:ids.index(-1)], ids[ids.index(-1) + 1:]
         tokens_a, tokens_b = [self.tokens[0][i] for i in a], [self.tokens[1][i] for i in b]
         if b"".join(tokens_a) != b"".join(tokens_b):
             return None
-        groups, links, start_a, start_b, at_b, end_a, end_b = [], array("q"), 0, 0, 0, 0, 0
-        for at_a, token in enumerate(tokens_a, 1):
-            end_a += len(token)
-            while end_b < end_a:
-                end_b += len(tokens_b[at_b])
-                at_b += 1
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[start_a:at_a]))}|{','.join(map(str, b[start_b:at_b]))}")
-                links.append(a[at_a - 1] << 32 | b[at_b - 1])
-                start_a, start_b = at_a, at_b
-        return ";".join(groups), links.tobytes()
+        groups, links, ids_a, ids_b, ahead = "", array("q"), "", "", 0  # bytes that A is ahead of B
+        rest = zip(b, tokens_b)
+        for i, token in zip(a, tokens_a):
+            ids_a += f",{i}"
+            ahead += len(token)
+            while ahead > 0:
+                j, token = next(rest)
+                ids_b += f",{j}"
+                ahead -= len(token)
+            if not ahead:
+                groups += f";{ids_a[1:]}|{ids_b[1:]}"
+                links.append(i << 32 | j)
+                ids_a = ids_b = ""
+        return groups[1:], links.tobytes()
 
     def align(self, text: str) -> tuple[int, int, str, np.ndarray]:
         """Numbers of tokens of A and B, their groups and their links; nothing where the tokens don't spell the text."""
@@ -114,19 +116,23 @@ class Aligner:
             return nothing
         before_space = [end[:-1][spaced[i[1:]]] for end, spaced, i in zip(ends, self.spaced, ids)]
         shared = np.append(np.intersect1d(*before_space, assume_unique=True), size)
-        # The ids of a window serve as its key, as bytes.
-        cuts = [[0, *(4 * np.searchsorted(end, shared) + 4).tolist()] for end in ends]
-        (a, b), (k, m) = [i.tobytes() for i in ids], cuts
-        windows = [(a[x:y], b[z:w]) for x, y, z, w in zip(k, k[1:], m, m[1:])]
+        # Write the ids of each window in one piece, those of A, -1, then those of B, whose bytes are its key.
+        (a, b), order = [np.searchsorted(end, shared) + 1 for end in ends], np.arange(len(shared))
+        first = [np.append(0, end[:-1]) for end in (a, b)]
+        keys = np.full(a[-1] + b[-1] + len(shared), -1, np.int32)
+        keys[np.arange(a[-1]) + np.repeat(first[1] + order, a - first[0])] = ids[0]
+        keys[np.arange(b[-1]) + np.repeat(a + order + 1, b - first[1])] = ids[1]
+        cuts, keys = (4 * (a + b + order + 1)).tolist(), keys.tobytes()
+        windows = list(map(keys.__getitem__, map(slice, [0, *cuts], cuts)))
         if len(self.known) > REMEMBERED:
             self.known = {}
-        for window in set(windows).difference(self.known):
-            self.known[window] = self.window(*[memoryview(part).cast("i").tolist() for part in window])
-        found = [self.known[window] for window in windows]
-        if None in found:
-            return nothing
-        links = np.frombuffer(b"".join([links for _, links in found]), np.int64)
-        return len(ids[0]), len(ids[1]), ";".join([groups for groups, _ in found]), links
+        found = list(map(self.known.get, windows))
+        for i in [i for i, known in enumerate(found) if known is None]:
+            found[i] = self.known[windows[i]] = self.known.get(windows[i]) or self.window(windows[i])
+            if found[i] is None:
+                return nothing
+        groups, links = zip(*found)
+        return len(ids[0]), len(ids[1]), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 
 
 def align(text: Column, bytes_file: str | None = None, model: str | None = None) -> Column:
@@ -144,7 +150,6 @@ def align(text: Column, bytes_file: str | None = None, model: str | None = None)
 
     @F.arrow_udf(ALIGNED)
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         aligner = Aligner(definition, encoder)
         for batch in batches:
             for texts in bounded_slices(batch, 1 << 20):
@@ -167,19 +172,10 @@ def link_counts(links: DataFrame) -> DataFrame:
             .select("link", "n", (F.col("n") == F.col("most")).alias("best")))
 
 
-def link_scores(links: Column, counts: DataFrame) -> Column:
-    """``n_best`` and ``count_sum`` of a list of links, by the table of ``link_counts``."""
-    known = counts.orderBy("link").toPandas()
-    link, n, best = (known[c].to_numpy() for c in ("link", "n", "best"))
-
-    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint>")
-    def scores(rows: pa.Array) -> pa.Array:
-        at = np.searchsorted(link, rows.flatten().to_numpy())
-        ends = np.cumsum(rows.value_lengths().to_numpy(zero_copy_only=False))
-        sums = [np.diff(np.append(0, np.cumsum(values[at]))[np.append(0, ends)]) for values in (best.astype(np.int64), n)]
-        return pa.StructArray.from_arrays([pa.array(s, pa.int64()) for s in sums], names=["n_best", "count_sum"])
-
-    return scores(links)
+def link_scores(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``n_best`` and ``count_sum`` of the ``links`` of every ``_row`` that has any, by the table of ``link_counts``."""
+    each = rows.select("_row", F.explode("links").alias("link")).join(F.broadcast(counts), "link")
+    return each.groupBy("_row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
 
 
 def document_alignment(spark: SparkSession, base_dir: str, bytes_file: str | None = None, model: str | None = None) -> DataFrame:
@@ -187,10 +183,10 @@ def document_alignment(spark: SparkSession, base_dir: str, bytes_file: str | Non
     docs = read_table(spark, base_dir, "documents")
     found = docs.select("doc_id", align(F.col("text"), bytes_file, model).alias("aligned"))
     long = lambda name: F.col(f"aligned.{name}").cast("bigint").alias(name)
-    found = stored(found.select(
+    found = numbered(found.select(
         "doc_id", long("n_a"), long("n_b"), F.size("aligned.links").cast("bigint").alias("n_links"),
         F.when(F.col("aligned.n_a") > 0, F.sha2("aligned.groups", 256)).otherwise("").alias("groups_sha256"),
         F.col("aligned.links").alias("links")), "token_links")
-    scores = link_scores(F.col("links"), link_counts(found)).alias("scores")
-    return found.select("*", scores).select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "scores.n_best",
-                                            "scores.count_sum", "groups_sha256")
+    scores = link_scores(found, link_counts(found))
+    return found.drop("links").join(scores, "_row", "left").fillna(0, ["n_best", "count_sum"]).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

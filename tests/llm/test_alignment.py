@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from segmart.llm import alignment
-from segmart.llm.alignment import Aligner, align, byte_level_tokens, default_bytes_file, link_counts, link_scores
+from segmart.llm.alignment import Aligner, ByteTokenizer, align, byte_level_tokens, default_bytes_file, link_counts, link_scores
 from segmart.llm.pieces import Encoder, default_model, read_file
 
 # Made-up parts of texts, with white space of all kinds and names of special tokens.
@@ -18,7 +18,7 @@ def plain(text):
     a_file = Tokenizer.from_file(default_bytes_file())
     a_file.encode_special_tokens = True
     b_file = sentencepiece.SentencePieceProcessor(model_file=default_model())
-    a_bytes = byte_level_tokens(a_file.get_vocab())
+    a_bytes = dict(zip(a_file.get_vocab().values(), byte_level_tokens(list(a_file.get_vocab()))))
     b_bytes = lambda i: bytes([int(b_file.id_to_piece(i)[3:5], 16)]) if b_file.is_byte(i) else b_file.id_to_piece(i).replace("▁", " ").encode()
 
     def of(text):
@@ -53,20 +53,20 @@ def test_windows_give_the_groups_of_whole_texts(monkeypatch):
 
 def test_link_counts_cover_all_texts(spark):
     texts = ["one two three", "one two three", "two one", None, "", "a ▁ b", "x" * 5000 + " end"]
-    docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, links int").repartition(3)
-    found = docs.select("links", align(F.col("text")).alias("aligned"))
-    counts = link_counts(found.select("aligned.links"))
+    docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, _row long").repartition(3)
+    found = docs.select("_row", align(F.col("text")).alias("aligned")).select("_row", "aligned.links")
+    counts = link_counts(found)
     want = plain(texts)
     n = Counter(link for *_, links in want for link in links)
     most = {b: max(n[p] for p in n if p[1] == b) for _, b in n}
     assert {(r.link >> 32, r.link & 0xFFFFFFFF): (r.n, r.best) for r in counts.collect()} == {p: (n[p], n[p] == most[p[1]]) for p in n}
-    got = found.select("links", "aligned.n_a", link_scores(F.col("aligned.links"), counts).alias("s")).collect()
-    assert {r.links: (r.n_a, r.s.n_best, r.s.count_sum) for r in got} == {
-        i: (a, sum(n[p] == most[p[1]] for p in links), sum(n[p] for p in links)) for i, (a, _, _, links) in enumerate(want)}
+    assert {r._row: (r.n_best, r.count_sum) for r in link_scores(found, counts).collect()} == {
+        i: (sum(n[p] == most[p[1]] for p in links), sum(n[p] for p in links)) for i, (*_, links) in enumerate(want) if links}
     assert docs.limit(0).select(align(F.col("text"))).count() == 0
 
 
-def test_no_links_at_all(spark):
-    docs = spark.createDataFrame([(None,), ("",)], "text string").select(align(F.col("text")).alias("aligned"))
-    links = docs.select("aligned.links")
-    assert [tuple(r[0]) for r in docs.select(link_scores(F.col("aligned.links"), link_counts(links))).collect()] == [(0, 0), (0, 0)]
+def test_every_token_is_encoded_as_by_its_definition():
+    own, given = ByteTokenizer(read_file(default_bytes_file()).decode()), Tokenizer.from_file(default_bytes_file())
+    given.encode_special_tokens = True
+    texts = [token.decode(errors="ignore") for token in own.tokens]
+    assert [own.encode(t).tolist() for t in texts] == [e.ids for e in given.encode_batch(texts, add_special_tokens=False)]
