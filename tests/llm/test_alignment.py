@@ -18,7 +18,8 @@ def plain(text):
     a_file = Tokenizer.from_file(default_bytes_file())
     a_file.encode_special_tokens = True
     b_file = sentencepiece.SentencePieceProcessor(model_file=default_model())
-    a_bytes = dict(zip(a_file.get_vocab().values(), byte_level_tokens(list(a_file.get_vocab()))))
+    entries = a_file.get_vocab()
+    a_bytes = dict(zip(entries.values(), byte_level_tokens(list(entries))))
     b_bytes = lambda i: bytes([int(b_file.id_to_piece(i)[3:5], 16)]) if b_file.is_byte(i) else b_file.id_to_piece(i).replace("▁", " ").encode()
 
     def of(text):
@@ -70,3 +71,9 @@ def test_every_token_is_encoded_as_by_its_definition():
     given.encode_special_tokens = True
     texts = [token.decode(errors="ignore") for token in own.tokens]
     assert [own.encode(t).tolist() for t in texts] == [e.ids for e in given.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_no_links_at_all(spark):
+    docs = spark.createDataFrame([(None, 1), ("", 2)], "text string, _row long")
+    links = docs.select("_row", align(F.col("text")).alias("aligned")).select("_row", "aligned.links")
+    assert link_scores(links, link_counts(links)).count() == 0
