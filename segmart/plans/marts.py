@@ -24,8 +24,9 @@ from segmart.sources.marts import (
     decode_mart,
     quarantine,
     read_mart_json,
+    usable_rows,
 )
-from segmart.sources.tables import read_table
+from segmart.sources.tables import read_table, store
 
 
 def build_mart(measures: DataFrame, key: str = "id", columns: Sequence[str] = MEASURES,
@@ -123,8 +124,13 @@ def preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
 
 
 def mart_vector_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unusable stored mart rows with the first reason that applies."""
-    return quarantine(read_table(spark, base_dir, "mart_vectors"))
+    """Unusable stored mart rows with the first reason that applies.
+
+    The other rows are stored as a mart of their own, ``usable_mart``, for clustering.
+    """
+    mart = read_table(spark, base_dir, "mart_vectors")
+    store(usable_rows(mart), "usable_mart")
+    return quarantine(mart)
 
 
 def mart_staleness(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from segmart.operators.silhouette import (
 )
 from segmart.sinks.versioned import write_version
 from segmart.sources.marts import MART_VECTOR, clustering_points
-from segmart.sources.tables import read_table
+from segmart.sources.tables import read_table, store
 
 
 def _assignments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,17 +115,14 @@ def run_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_points(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """(run_id, id, prediction, features) for ids labelled by a run and present in the mart.
 
-    An id labelled twice with different labels in one run is an error.
+    Each id has one label for each run (see ``runs.run_labels``).  The points are
+    stored, so that an audit reads the labels and the mart once.
     """
     a = _assignments(spark, base_dir).where(F.col("run_id").isNotNull())
     if run_id is not None:
         a = a.where(F.col("run_id") == run_id)
-    pairs = a.select("run_id", "id", "prediction").distinct()
-    conflicts = pairs.groupBy("run_id", "id").count().where(F.col("count") > 1).limit(1).collect()
-    if conflicts:
-        c = conflicts[0]
-        raise ValueError(f"id {c['id']} has more than one label in run {c['run_id']}")
-    return pairs.join(clustering_points(read_table(spark, base_dir, "mart_vectors")), "id")
+    labels = runs.run_labels(a).select("run_id", "id", "prediction")
+    return store(labels.join(clustering_points(read_table(spark, base_dir, "mart_vectors")), "id"), "run_points")
 
 
 def silhouette_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -333,9 +330,9 @@ UNION ALL SELECT id, prediction FROM cluster_assignments
 """
 
 
-# Points of each published run: its distinct (id, label) pairs with the stored
+# Points of each published run: its ids, each with its label in that run, and the stored
 # mart vector of the id (usable vectors only, one per id), decoded to a list.
-RUN_POINTS_CTES = """
+RUN_POINTS_CTES = RUN_LABELS_CTES + """,
 mart AS (
   SELECT DISTINCT ON (id) id, stdized_features AS v FROM mart_vectors WHERE stdized_features IS NOT NULL
 ), usable AS (
@@ -345,8 +342,7 @@ mart AS (
   FROM mart
   WHERE len(CASE WHEN v.type = 1 THEN v."values" ELSE range(v.size) END) = 11
 ), pts AS (
-  SELECT DISTINCT a.run_id, a.id, a.prediction, u.x
-  FROM cluster_assignments a JOIN usable u USING (id) WHERE a.run_id IS NOT NULL
+  SELECT a.run_id, a.id, a.prediction, u.x FROM labels a JOIN usable u USING (id)
 )"""
 
 

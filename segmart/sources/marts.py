@@ -61,6 +61,11 @@ def quarantine(mart: DataFrame, dims: int = 11, key: str = "id",
     )
 
 
+def usable_rows(mart: DataFrame, dims: int = 11, vector: str = MART_VECTOR) -> DataFrame:
+    """The mart without the rows that ``quarantine`` lists."""
+    return mart.where(quarantine_reason(F.col(vector), dims).isNull())
+
+
 def clustering_points(mart: DataFrame, dims: int = 11, key: str = "id",
                       vector: str = MART_VECTOR, out: str = "features") -> DataFrame:
     """The mart rows with a vector, decoded, one per id: the input of every clustering job.

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmart.functions.vectors import VECTOR_STRUCT_DDL, decode_vector, encode_vector
-from segmart.sources.marts import clustering_points, quarantine
+from segmart.sources.marts import clustering_points, quarantine, usable_rows
 
 SCHEMA = f"id bigint, v {VECTOR_STRUCT_DDL}"
 
@@ -50,5 +50,5 @@ def test_quarantine_reasons_first_match(spark):
     got = {r["id"]: r["reason"] for r in quarantine(df).collect()}
     assert got == {2: "null_vector", 3: "bad_sparse", 4: "bad_sparse", 5: "bad_length",
                    6: "nonfinite", 7: "bad_length", 8: "nonfinite"}
-    pts = clustering_points(df.unionByName(df))
+    pts = clustering_points(usable_rows(df.unionByName(df)))
     assert [r["id"] for r in pts.collect()] == [1]
