@@ -16,7 +16,7 @@ from segmart.operators.dedup import filled_floats
 from segmart.operators.rowids import ordered_ids, scan_order_ids
 from segmart.sources import tsv
 from segmart.sources.csv import export_csv, load_csv_positional
-from segmart.sources.tables import read_table
+from segmart.sources.tables import read_table, store
 from segmart.sources.text import read_numbered_lines
 
 log = logging.getLogger(__name__)
@@ -126,6 +126,22 @@ def import_dump_files(spark: SparkSession, folder: str, run: str) -> DataFrame:
     return load_extract(spark, f"{run}/extract", f"{run}/food_measures")
 
 
+def load_untyped(lines: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Load ``(file, line_no, line)`` without a declared schema: the types found, and the stored table in these types.
+
+    The lines are split once and stored; types and table both come from there.
+    """
+    named = store(tsv.named_lines(lines), f"{name}_fields")
+    types = store(tsv.column_types(named), f"{name}_types")
+    known = {r["column_name"]: r["type"] for r in types.orderBy("column_name").collect()}
+    return types, store(tsv.typed_columns(named, known), name)
+
+
+def infer_dump_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Narrowest type of every column of the raw dump files, with its fields of each kind; the typed table is stored."""
+    return load_untyped(read_table(spark, base_dir, "dump_lines"), "untyped_dump")[0]
+
+
 def tsv_cast_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing, parsed and unparsable field counts per measure column of the raw dump files."""
     _, good = parse_dump_files(read_table(spark, base_dir, "dump_lines"))

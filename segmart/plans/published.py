@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from segmart.config import MEASURES, new_run_dir
 from segmart.functions.columns import finite_or_null
 from segmart.operators import runs
+from segmart.operators.asof import as_of
+from segmart.operators.dedup import product_key
+from segmart.operators.matching import stable_labels
 from segmart.operators.silhouette import (
     euclidean_silhouette_points,
     squared_silhouette,
@@ -149,6 +152,36 @@ def cluster_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.on_plane(_latest_points(spark, base_dir), "features").select("id", "prediction", "x", "y")
 
 
+def stable_cluster_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every run's labels with numbers that stay the same from run to run."""
+    return stable_labels(_assignments(spark, base_dir))
+
+
+def labels_as_of_send(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each label of a run with the product measures that were known when it was sent."""
+    codes = read_table(spark, base_dir, "measure_codes").select("id", F.trim("code").alias("code"))
+    labels = runs.run_labels(_assignments(spark, base_dir)).join(codes, "id", "left")
+    versions = read_table(spark, base_dir, "product_dump").select(
+        product_key(F.col("code")).alias("code"), F.coalesce("last_modified_t", "created_t").alias("version_t"), *MEASURES)
+    found = as_of(labels, versions, "code", "sent_at", "version_t")
+    return found.select("run_id", "id", "prediction", "sent_at", "code", "known.*")
+
+
+LABELS_AS_OF_SEND_SQL = """
+WITH labels AS (
+  SELECT run_id, id, prediction, sent_at FROM cluster_assignments WHERE run_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, id ORDER BY sent_at DESC NULLS LAST, prediction DESC) = 1
+), versions AS (
+  SELECT trim(code) AS code, coalesce(last_modified_t, created_t) AS version_t, """ + ", ".join(MEASURES) + """
+  FROM product_dump
+)
+SELECT l.*, m.code, v.* EXCLUDE (code)
+FROM labels l LEFT JOIN measure_codes m ON l.id = m.id LEFT JOIN versions v ON v.code = m.code AND v.version_t <= l.sent_at
+QUALIFY row_number() OVER (PARTITION BY l.run_id, l.id ORDER BY version_t DESC NULLS LAST, """ + ", ".join(
+    f"{c} DESC NULLS LAST" for c in MEASURES) + """) = 1
+"""
+
+
 def _labelled_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """(id, prediction, code) for the ids of the latest run whose product is known."""
     assignments = _assignments(spark, base_dir)

@@ -88,13 +88,61 @@ def split_lines(lines: DataFrame, file: str = "file", line_no: str = "line_no",
     )
     header = split_fields(F.col("_text"))
     headers = parsed.where(F.col("line_no") == 1).select(
-        "file", F.size(header).alias("n_header"),
+        "file", F.size(header).alias("n_header"), header.alias("names"),
         *[F.array_position(header, F.lit(n)).cast("int").alias(_pos_col(n)) for n in BOUND_FIELDS])
     data = parsed.where((F.col("line_no") > 1) & (F.col("_text") != "")).withColumn(
         "fields", split_fields(F.col("_text"))).drop("_text")
     return attach_small(data, headers, ["file"], salt_by=["line_no"])
 
 
+# Kinds of fields from the narrowest to the widest; a column needs the type of its widest field.
+KINDS = ["bigint", "double", "string"]
+
+
+def field_kind(field: Column) -> Column:
+    """The narrowest kind that holds a field, NULL for a missing one."""
+    whole = field.rlike(r"^ *[+-]?[0-9]+ *$") & F.trim(field).try_cast("bigint").isNotNull()
+    decimal = field.rlike(r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$") | field.isin("inf", "-inf")
+    return (F.when(field.isin(*MISSING_TOKENS), None).when(whole, F.lit("bigint"))
+            .when(decimal, F.lit("double")).otherwise(F.lit("string")))
+
+
+def named_lines(lines: DataFrame) -> DataFrame:
+    """``file``, ``line_no``, ``fields`` and their ``names`` for every line that has as many fields as its header."""
+    return split_lines(lines).where(F.size("fields") == F.col("n_header")).select("file", "line_no", "names", "fields")
+
+
+def column_types(named: DataFrame) -> DataFrame:
+    """Per header name: the narrowest ``type`` for all its fields, NULL if all are missing, and its fields of each kind.
+
+    Counts of kinds merge in any order, so neither the order of the lines nor
+    their split over files or tasks matters.  Where a header repeats a name, its first column counts.
+    """
+    cells = named.select("names", F.posexplode(F.transform("fields", field_kind)).alias("i", "kind"))
+    cells = cells.where(F.array_position("names", F.col("names")[F.col("i")]) == F.col("i") + 1)
+    counts = cells.groupBy(F.col("names")[F.col("i")].alias("column_name")).agg(
+        F.count_if(F.col("kind").isNull()).alias("n_missing"),
+        *[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS])
+    widest = F.coalesce(*[F.when(F.col(f"n_{kind}") > 0, F.lit(kind)) for kind in reversed(KINDS)])
+    return counts.select("column_name", widest.alias("type"), "n_missing", *[f"n_{kind}" for kind in KINDS])
+
+
+def typed_columns(named: DataFrame, types: dict[str, str | None]) -> DataFrame:
+    """``file``, ``line_no`` and one column for each name in its type; missing fields and absent columns are NULL."""
+    def typed(name: str, kind: str | None) -> Column:
+        at = F.array_position("names", F.lit(name)).cast("int")
+        field = F.when(at > 0, F.get("fields", at - 1))
+        present = F.when(~field.isin(*MISSING_TOKENS), field)
+        value = {"bigint": F.trim(present).cast("bigint"),
+                 "double": F.regexp_replace(F.trim(present), "^([+-]?)inf$", "$1Infinity").cast("double")}
+        return value.get(kind, present).alias(name)
+
+    clash = [n for n in types if n in ("file", "line_no")]
+    if clash:
+        raise ValueError(f"the header names {clash}, which stand for the place of a line")
+    return named.select("file", "line_no", *[typed(name, kind) for name, kind in types.items()])
+
+
 def good_and_quarantined(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines with their header's field count, bound to named raw fields; quarantined lines)."""
     ok = F.size("fields") == F.col("n_header")
