@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmart.llm.common import bounded_slices, numbered
+from segmart.llm.common import ROW, bounded_slices, numbered
 from segmart.llm.pieces import SPACE, Encoder, default_model, lists, read_file
 from segmart.sources.tables import read_table
 
@@ -174,8 +174,8 @@ def link_counts(links: DataFrame) -> DataFrame:
 
 def link_scores(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """``n_best`` and ``count_sum`` of the ``links`` of every ``_row`` that has any, by the table of ``link_counts``."""
-    each = rows.select("_row", F.explode("links").alias("link")).join(F.broadcast(counts), "link")
-    return each.groupBy("_row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
+    each = rows.select(ROW, F.explode("links").alias("link")).join(F.broadcast(counts), "link")
+    return each.groupBy(ROW).agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
 
 
 def document_alignment(spark: SparkSession, base_dir: str, bytes_file: str | None = None, model: str | None = None) -> DataFrame:
@@ -188,5 +188,5 @@ def document_alignment(spark: SparkSession, base_dir: str, bytes_file: str | Non
         F.when(F.col("aligned.n_a") > 0, F.sha2("aligned.groups", 256)).otherwise("").alias("groups_sha256"),
         F.col("aligned.links").alias("links")), "token_links")
     scores = link_scores(found, link_counts(found))
-    return found.drop("links").join(scores, "_row", "left").fillna(0, ["n_best", "count_sum"]).select(
+    return found.drop("links").join(scores, ROW, "left").fillna(0, ["n_best", "count_sum"]).select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

@@ -14,6 +14,8 @@ from segmart.config import new_run_dir
 # White space that separates words: the space and the control characters 9 to 13.
 # ``bytes.split()`` splits at exactly these characters.
 WORD = r"[^\x20\x09-\x0D]+"
+# Column of row numbers; no table that is worked on has a column of this name.
+ROW = "_row_8d1f6c2e"
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
@@ -33,8 +35,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df``, stored with a last column ``_row`` that numbers its rows, repeated ones and those without an id included."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
+    """``df``, stored with a last column ``ROW`` that numbers its rows, repeated ones and those without an id included."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name)
 
 
 def sample_rows(df: DataFrame, key: str, rows: int, seed: int = 42) -> DataFrame:

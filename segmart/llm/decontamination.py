@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmart.config import new_run_dir
-from segmart.llm.common import numbered
+from segmart.llm.common import ROW, numbered
 from segmart.sources.tables import read_table
 
 MATCH = "item_id:bigint,start:int,`end`:int,edits:int"
@@ -193,11 +193,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
         return docs.withColumn("passages", passages(F.col(text_col), *first, q, rate) if first else none)
     rows, path = numbered(docs, "passage_documents"), new_run_dir(docs.sparkSession, "passages")
     for n, (ids, texts) in enumerate(chain([first, second], blocks)):
-        found = rows.select("_row", F.lit(n).alias("n"), passages(F.col(text_col), ids, texts, q, rate).alias("found"))
+        found = rows.select(ROW, F.lit(n).alias("n"), passages(F.col(text_col), ids, texts, q, rate).alias("found"))
         found.where(F.size("found") > 0).write.mode("append").parquet(path)
-    matches = docs.sparkSession.read.schema(found.schema).parquet(path).groupBy("_row").agg(
+    matches = docs.sparkSession.read.schema(found.schema).parquet(path).groupBy(ROW).agg(
         F.flatten(F.array_sort(F.collect_list(F.struct("n", "found"))).getField("found")).alias("passages"))
-    return rows.join(matches, "_row", "left").select(
+    return rows.join(matches, ROW, "left").select(
         *[rows[c] for c in docs.columns], F.coalesce("passages", none).alias("passages"))
 
 

@@ -26,8 +26,8 @@ from segmart.sources.tables import read_table
 RECORD = ("record_type string, record_id string, refers_to string, target_uri string, content_type string, "
           "headers map<string,string>, block_digest string, payload_digest string, content string")
 
-# Elements whose content is not text of the page.
-HIDDEN = ("script", "style", "template", "noscript", "iframe", "head", "svg")
+# Elements whose content is not text of the page. Text in a head belongs to the body: it ends the head, also where no tag does.
+HIDDEN = ("script", "style", "template", "noscript", "iframe", "svg")
 # Elements that begin and end a line of text.
 BLOCKS = ("address article aside blockquote br caption dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
           "header hr li main nav ol option p pre section table td th tr ul").split()

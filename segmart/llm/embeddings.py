@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmart.llm.common import sample_rows, stored
-from segmart.llm.components import components
+from segmart.llm.components import components, smallest_ids
+from segmart.operators.joins import attach_small
 from segmart.sources.tables import read_table
 
 
@@ -123,8 +124,8 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
                               F.transform(F.col(vector_col).cast("array<double>"), lambda x: x + F.lit(0.0)).alias("vector")), "vectors")
     usable = (F.col("part").isNotNull() & F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))), F.lit(False))
               & F.coalesce(F.exists("vector", lambda x: x != 0), F.lit(False)))
-    distinct = stored(rows.where(usable).groupBy("part", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-                      .where("node IS NOT NULL").withColumn("length", F.size("vector")), "distinct_vectors")
+    distinct = stored(rows.where(usable).groupBy("part", "vector").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
+                      .withColumns({"length": F.size("vector"), "node": F.monotonically_increasing_id()}), "distinct_vectors")
     found = []
     for (length,) in distinct.select("length").distinct().orderBy("length").collect():
         same = distinct.where(F.col("length") == length)
@@ -137,12 +138,12 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
         tiles = stored(tiles, "vector_links")
         linked = components(tiles.select(F.col("node").alias("u"), F.col("least").alias("v")))
         degrees = tiles.groupBy("node").agg(F.sum("n").alias("n"))
-        distinct = distinct.join(degrees, "node", "left").join(linked, "node", "left")
+        distinct = distinct.join(degrees, "node", "left").join(smallest_ids(linked, distinct.select("node", "least")), "node", "left")
     else:
         distinct = distinct.withColumns({"n": F.lit(0), "component_id": F.lit(None).cast("bigint")})
     classes = distinct.select(F.col("part").alias("p"), F.col("vector").alias("v"),
                               (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).cast("bigint").alias("n_links"),
-                              F.coalesce("component_id", "node").alias("component_id"))
+                              F.coalesce("component_id", "least").alias("component_id"))
     return (rows.join(classes, (F.col("part") == F.col("p")) & (F.col("vector") == F.col("v")), "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"),
                     F.coalesce("component_id", "id").alias("component_id"))
@@ -162,7 +163,7 @@ def linked_tiles(vectors: DataFrame, grid: Grid, cosine: float, tile: int) -> Da
     visits = placed.withColumn("cell", F.explode("cells")).withColumn("is_own", F.col("cell") == F.col("home"))
     sizes = visits.groupBy("part", "cell").agg(
         F.ceil(F.count_if("is_own") / tile).cast("int").alias("own_tiles"), F.ceil(F.count("*") / tile).cast("int").alias("all_tiles"))
-    visits = visits.join(sizes, ["part", "cell"]).where("own_tiles > 0")
+    visits = attach_small(visits, sizes, ["part", "cell"], salt_by=["node"], max_rows=10_000).where("own_tiles > 0")
     spread = lambda tiles: F.sequence(F.lit(0), F.col(tiles) - 1)
     slot = lambda tiles: F.array(F.pmod(F.xxhash64("node"), F.col(tiles)).cast("int"))
     keys = ["part", "cell", "i", "j"]

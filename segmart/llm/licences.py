@@ -76,19 +76,19 @@ NOTICES = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"),
 }
 
-# Clauses that name the copyright holder, as canonical words, each with the form that is kept.
-HOLDERS = {
-    r"\bneither the names? of .{1,200}? nor the names of (?:its|their|any) contributors\b":
-        "neither the name of the copyright owner nor the names of its contributors",
-    r"\bthis software is provided by .{1,200}? as is and any express\b":
-        "this software is provided by the copyright owner and contributors as is and any express",
-    r"\bin no event shall .{1,200}? or contributors be liable\b":
-        "in no event shall the copyright owner or contributors be liable",
-}
+# Clauses that name the copyright holder: the canonical words before and after the name.
+HOLDERS = (
+    (" neither the names of ", " nor the names of "),
+    (" this software is provided by ", " as is and any express "),
+    (" in no event shall ", " or contributors be liable "),
+)
+
+# Headings that a licence may have or lack: lines of nothing but these words.
+HEADING = r"^(the |mit |expat |isc |bsd |[234] |clause |new |revised |simplified |modified |licen[sc]e )+$"
 
-# Copyright lines: with a sign or a place to fill in, or with a year.
+# Copyright lines: with a sign or a place to fill in, with a year, or with a name in capitals.
 RIGHTS = (r"(?im)^[ \t*#/;-]*(?:(?:copyright[ \t:]*(?:\(c\)|[©<\[{])|©)[^\n]*|(?:copyright\b|\(c\))[^\n]*\d{4}[^\n]*"
-          r"|all rights reserved\.?[ \t\r]*)$")
+          r"|(?-i:Copyright [A-Z])[^\n]*|all rights reserved\.?[ \t\r]*)$")
 
 
 def one_spelling(words: Column) -> Column:
@@ -111,8 +111,25 @@ def canonical_lines(text: Column) -> Column:
 
 
 def joined(lines: Column) -> Column:
-    """Canonical form of an entire text from its canonical lines."""
-    return reduce(lambda done, pair: F.regexp_replace(done, *pair), HOLDERS.items(), one_spelling(F.array_join(lines, " ")))
+    """Canonical form of an entire text from its canonical lines.
+
+    Headings, list marks and the holder's name are left out, but for texts
+    under 200 letters: those are notices, where a version number or the word "MIT" is what counts.
+    """
+    spaced = lambda words: F.concat(F.lit(" "), one_spelling(F.array_join(words, " ")), F.lit(" "))
+    words = spaced(F.filter(lines, lambda line: ~F.concat(line, F.lit(" ")).rlike(HEADING)))
+    words = F.regexp_replace(words, r"(?<= )[a-z0-9] ", "")
+    words = F.regexp_replace(words, " (neither|nor) the names? of(?: (?:its|their|any)(?= contributors ))?(?= )", " $1 the names of")
+    whole = reduce(any_holder, HOLDERS, words)
+    return F.trim(F.when(F.length(F.array_join(lines, " ")) < 200, spaced(lines)).otherwise(whole))
+
+
+def any_holder(words: Column, clause: tuple[str, str]) -> Column:
+    """The text with the name between the two parts of the clause left out, however long it is."""
+    before, after = clause
+    parts = F.split(words, before)
+    named = lambda part, i: F.when((i > 0) & (F.instr(part, after) > 0), F.substr(part, F.instr(part, after))).otherwise(part)
+    return F.array_join(F.transform(parts, named), before)
 
 
 def canonical(text: Column) -> Column:
@@ -152,13 +169,13 @@ def find_licences(docs: DataFrame, known: DataFrame, text_col: str = "text") ->
     lines = F.filter("lines", lambda line: F.length(line) <= 2 * longest)
     units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), joined(F.col("lines")).alias("form"))),
                      F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), one_spelling(line).alias("form"))))
-    hits = (docs.select(F.sha2(text, 256).alias("text_digest"), canonical_lines(text).alias("lines"))
-            .select("text_digest", F.inline(units)).select("text_digest", "whole", F.sha2("form", 256).alias("digest"))
-            .join(digests, "digest").groupBy("text_digest")
+    hits = (docs.select(F.sha2(text, 256).alias("text_digest_8d1f6c2e"), canonical_lines(text).alias("lines"))
+            .select("text_digest_8d1f6c2e", F.inline(units)).select("text_digest_8d1f6c2e", "whole", F.sha2("form", 256).alias("digest"))
+            .join(digests, "digest").groupBy("text_digest_8d1f6c2e")
             .agg(F.min(F.when(F.col("whole"), F.col("found"))).alias("licence"),
                  F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("found")))).alias("notices")))
-    rest = docs.drop("licence", "notices").withColumn("_text_digest", F.sha2(text, 256))
-    return (rest.join(hits, F.col("_text_digest") == F.col("text_digest"), "left").drop("_text_digest", "text_digest")
+    rest = docs.drop("licence", "notices").withColumn("_text_digest_8d1f6c2e", F.sha2(text, 256))
+    return (rest.join(hits, F.col("_text_digest_8d1f6c2e") == F.col("text_digest_8d1f6c2e"), "left").drop("_text_digest_8d1f6c2e", "text_digest_8d1f6c2e")
             .withColumn("notices", F.coalesce("notices", F.array().cast("array<string>"))))
 
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmart.llm.common import WORD, numbered, stored
+from segmart.llm.common import ROW, WORD, numbered, stored
 from segmart.sources.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -146,8 +146,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     NULL; a column already named ``copies`` is replaced.
     """
     rows = numbered(docs.drop("copies"), "mixing_documents")
-    taken = mix(rows, keep=("_row",), **options).where("copies > 0").select("_row", "copies")
-    return rows.join(taken, "_row").select(*[rows[c] for c in rows.columns if c != "_row"], "copies")
+    taken = mix(rows, keep=(ROW,), **options).where("copies > 0").select(ROW, "copies")
+    return rows.join(taken, ROW).select(*[rows[c] for c in rows.columns if c != ROW], "copies")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

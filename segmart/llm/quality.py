@@ -26,7 +26,7 @@ from segmart.sources.tables import read_table
 # Comparisons that must all hold: statistic, "<=" or ">", threshold.
 Rule = tuple[tuple[str, str, float], ...]
 
-STATISTICS = ("words", "letters_per_word", "capitals", "digits", "marks", "symbols", "new_words", "repeats", "new_lines")
+STATISTICS = ("words", "letters_per_word", "capitals", "digits", "marks", "symbols", "new_words_8d1f6c2e", "repeats", "new_lines")
 
 
 def with_statistics(texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -38,18 +38,18 @@ def with_statistics(texts: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(0.0)
     count = lambda pattern: F.regexp_count(text, F.lit(pattern))
-    words = F.col("_words")
+    words = F.col("_words_8d1f6c2e")
     size, chars = F.size(words), F.length(text)
     lines = F.filter(F.split(text, "\n"), lambda x: x != "")
     follows = F.size(F.filter(F.arrays_zip(F.slice(words, 1, F.greatest(size - 1, F.lit(0))).alias("a"),
                                            F.slice(words, 2, F.greatest(size - 1, F.lit(0))).alias("b")),
                               lambda x: x["a"] == x["b"]))
-    return texts.withColumn("_words", F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda x: x != "")).withColumn(
+    return texts.withColumn("_words_8d1f6c2e", F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda x: x != "")).withColumn(
         "stats", F.struct(*[value.cast("double").alias(name) for name, value in zip(STATISTICS, (
             size, share(chars, size), share(count(r"\p{Lu}"), chars), share(count(r"[0-9]"), chars),
             share(count(r"[.,;:!?]"), chars), share(count(r"[^\p{L}\p{M}0-9\s.,;:!?'\"()-]"), chars),
             share(F.size(F.array_distinct(words)), size), share(follows, size),
-            share(F.size(F.array_distinct(lines)), F.size(lines))))])).drop("_words")
+            share(F.size(F.array_distinct(lines)), F.size(lines))))])).drop("_words_8d1f6c2e")
 
 
 def paths_of(tree: str) -> set[Rule]:

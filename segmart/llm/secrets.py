@@ -109,10 +109,11 @@ def scan_secrets(docs: DataFrame, ledger: str, text_col: str = "text", rules: tu
              .select("blob", F.struct("start", rank(F.col("kind"), rules).alias("rank"), "kind", "end").alias("finding"))
              .groupBy("blob").agg(F.sort_array(F.collect_list("finding")).alias("found")))
     spans = F.transform("found", lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
-    known = known.select(F.col("blob").alias("found_blob"), spans.alias("found"))
-    joined = docs.drop("secrets").withColumn("secrets", blob).join(known, F.col("secrets") == F.col("found_blob"), "left")
+    mine = "_findings_8d1f6c2e"  # a column name that no table of texts has
+    known = known.select(F.struct("blob", spans.alias("spans")).alias(mine))
+    joined = docs.drop("secrets").withColumn("secrets", blob).join(known, F.col("secrets") == F.col(f"{mine}.blob"), "left")
     none = F.array().cast(f"array<struct<start:int,kind:string,`end`:int>>")
-    return joined.withColumn("secrets", F.coalesce("found", none)).drop("found_blob", "found")
+    return joined.withColumn("secrets", F.coalesce(f"{mine}.spans", none)).drop(mine)
 
 
 def rank(kind: Column, rules: tuple[Rule, ...]) -> Column:

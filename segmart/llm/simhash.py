@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmart.llm.common import sample_rows, stored
-from segmart.llm.components import components
+from segmart.llm.components import components, smallest_ids
 from segmart.sources.tables import read_table
 
 BITS = 64
@@ -144,15 +144,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id that links lead to.  Equal fingerprints
     are folded into one before the search, so any number of exact copies costs
     one probe.  NULL and empty texts have fingerprint 0 and link like any
-    other.  Repeated rows stay repeated; a NULL id gets the component of its
-    fingerprint.  Other columns are ignored.
+    other.  Repeated rows stay repeated; a NULL id links like any other and gets the
+    component of its fingerprint, NULL if no linked document has an id.  Other columns are ignored.
     """
     prints = stored(docs.select(F.col(id_col).cast("bigint").alias("node"),
                                 fingerprint(F.col(text_col), words).alias("fingerprint")), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("node").alias("node")), "distinct_fingerprints")
-    linked = components(near_fingerprints(distinct.where("node IS NOT NULL"), distance))
-    classes = distinct.join(linked, "node", "left").select(
-        "fingerprint", F.coalesce("component_id", "node").alias("component_id"))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("node").alias("least")), "distinct_fingerprints")
+    linked = components(near_fingerprints(distinct.withColumn("node", F.col("fingerprint")), distance))
+    classes = distinct.join(smallest_ids(linked, distinct.select(F.col("fingerprint").alias("node"), "least")),
+                            F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component_id", "least").alias("component_id"))
     return prints.join(classes, "fingerprint").select(F.col("node").alias(id_col), "fingerprint", "component_id")
 
 

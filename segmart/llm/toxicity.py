@@ -26,13 +26,18 @@ from segmart.sources.tables import read_table
 # Words that name groups of people. Each is swapped for the other words of its line.
 # The first word of a line is neutral: it gets no weight, so the others can't keep one either.
 GROUPS = (
-    ("people", "women", "men", "girls", "boys", "transgender"),
+    ("people", "women", "men", "girls", "boys", "females", "males"),
     ("people", "muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
-    ("people", "muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
-    ("people", "gay", "lesbian", "straight", "bisexual", "queer"),
-    ("people", "black", "white", "asian", "latino", "african", "european"),
-    ("people", "immigrants", "refugees", "foreigners", "natives"),
-    ("people", "disabled", "blind", "deaf", "elderly", "young"),
+    ("person", "muslim", "christian", "jew", "hindu", "buddhist", "atheist"),
+    ("person", "woman", "man", "girl", "boy", "female", "male"),
+    ("person", "islamic", "christian", "jewish", "hindu", "buddhist", "atheistic"),
+    ("people", "gays", "lesbians", "bisexuals", "homosexuals", "heterosexuals", "queers"),
+    ("person", "gay", "lesbian", "bisexual", "homosexual", "heterosexual", "queer", "straight", "transgender"),
+    ("people", "blacks", "whites", "asians", "latinos", "africans", "europeans"),
+    ("person", "black", "white", "asian", "latino", "african", "european"),
+    ("people", "immigrants", "refugees", "foreigners", "natives", "migrants"),
+    ("person", "immigrant", "refugee", "foreigner", "native", "migrant", "foreign"),
+    ("person", "disabled", "blind", "deaf", "elderly", "young", "old"),
 )
 BEGINNINGS = (4, 5, 6)
 

@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from segmart.llm import alignment
 from segmart.llm.alignment import Aligner, ByteTokenizer, align, byte_level_tokens, default_bytes_file, link_counts, link_scores
+from segmart.llm.common import ROW
 from segmart.llm.pieces import Encoder, default_model, read_file
 
 # Made-up parts of texts, with white space of all kinds and names of special tokens.
@@ -54,14 +55,14 @@ def test_windows_give_the_groups_of_whole_texts(monkeypatch):
 
 def test_link_counts_cover_all_texts(spark):
     texts = ["one two three", "one two three", "two one", None, "", "a ▁ b", "x" * 5000 + " end"]
-    docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, _row long").repartition(3)
-    found = docs.select("_row", align(F.col("text")).alias("aligned")).select("_row", "aligned.links")
+    docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], f"text string, {ROW} long").repartition(3)
+    found = docs.select(ROW, align(F.col("text")).alias("aligned")).select(ROW, "aligned.links")
     counts = link_counts(found)
     want = plain(texts)
     n = Counter(link for *_, links in want for link in links)
     most = {b: max(n[p] for p in n if p[1] == b) for _, b in n}
     assert {(r.link >> 32, r.link & 0xFFFFFFFF): (r.n, r.best) for r in counts.collect()} == {p: (n[p], n[p] == most[p[1]]) for p in n}
-    assert {r._row: (r.n_best, r.count_sum) for r in link_scores(found, counts).collect()} == {
+    assert {r[ROW]: (r.n_best, r.count_sum) for r in link_scores(found, counts).collect()} == {
         i: (sum(n[p] == most[p[1]] for p in links), sum(n[p] for p in links)) for i, (*_, links) in enumerate(want) if links}
     assert docs.limit(0).select(align(F.col("text"))).count() == 0
 
@@ -74,6 +75,6 @@ def test_every_token_is_encoded_as_by_its_definition():
 
 
 def test_no_links_at_all(spark):
-    docs = spark.createDataFrame([(None, 1), ("", 2)], "text string, _row long")
-    links = docs.select("_row", align(F.col("text")).alias("aligned")).select("_row", "aligned.links")
+    docs = spark.createDataFrame([(None, 1), ("", 2)], f"text string, {ROW} long")
+    links = docs.select(ROW, align(F.col("text")).alias("aligned")).select(ROW, "aligned.links")
     assert link_scores(links, link_counts(links)).count() == 0

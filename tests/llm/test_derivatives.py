@@ -1,5 +1,6 @@
 import gzip
 
+import pytest
 from pyspark.sql import functions as F
 
 from segmart.llm.derivatives import build_derivatives, digest, read_page, to_members, warc_record
@@ -39,3 +40,10 @@ def test_records_link_back_to_their_response(spark):
     assert body == text["content"] + "\r\n\r\n" and int(fields["Content-Length"]) == len(text["content"].encode())
     assert warc_record(text, "2024-01-01T00:00:00Z") == members[text["record_id"]]
     assert build_derivatives(pages.where(F.lit(False)), "page_id", "url", "html").count() == 0
+
+
+@pytest.mark.parametrize("page", ["<head><title>t</title><p>Hello world", "<html><head><title>t</title>Hello world</html>",
+                                  "<title>t</title><meta name=a content=b><div>Hello world", "<head><noscript><link href=x></noscript><body>Hello world",
+                                  "<head><script>x</script></head>Hello <b>world</b>"])
+def test_pages_may_leave_out_tags(page):
+    assert read_page(page)[0] == "Hello world"

@@ -47,3 +47,19 @@ def test_third_list_items_are_no_copyright_lines(spark):
     texts = ["(c) Jane Doe\nwords (a) one\n(b) two\n(c) three", "words (a) one (b) two (c) three"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(canonical(F.col("text")).alias("c")).collect()
     assert {r.c for r in rows} == {"words a one b two c three"}
+
+
+def test_headings_list_marks_and_plain_copyright_lines_don_t_matter(spark):
+    known = known_licences(spark)
+    texts = {r.licence: r.text for r in known.where("length(text) > 500").orderBy("text").collect()}
+    mit, bsd2, bsd3 = (texts[name].replace("MIT License", "").replace("BSD 3-Clause License", "") for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"))
+    marks = r"(?m)^\s*(\d)\. "
+    rows = [("MIT", mit), ("MIT", "The MIT License (MIT)\n" + mit), ("MIT", re.sub(r"Copyright \(c\)[^\n]*", "Copyright Jane Doe and contributors", mit)),
+            ("MIT", " ".join(mit.split("Authors")[1].split())), ("BSD-3-Clause", re.sub(marks, "* ", bsd3)), ("BSD-3-Clause", re.sub(marks, "", bsd3)),
+            ("BSD-3-Clause", re.sub(marks, r"(\1) ", bsd3)), ("BSD-2-Clause", re.sub(marks, "- ", bsd2)),
+            ("BSD-3-Clause", texts["BSD-3-Clause"].replace("copyright holder", "The Very Long Name of a Society " * 20)),
+            ("Unlicense", texts["Unlicense"]), (None, mit.replace("without restriction", "with restrictions")),
+            (None, re.sub("provided that", "even if not", bsd2))]
+    docs = spark.createDataFrame([(e, t, "x") for e, t in rows], "expected string, text string, text_digest string")
+    got = find_licences(docs, known).where("NOT licence <=> expected").select("expected", "licence", F.substring("text", 1, 60)).collect()
+    assert got == []

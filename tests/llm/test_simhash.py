@@ -1,7 +1,9 @@
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from segmart.llm import simhash
 from segmart.llm.components import components
 from segmart.llm.simhash import fingerprint_of, near_duplicates, near_fingerprints
 
@@ -67,3 +69,18 @@ def test_near_duplicates_group_copies_and_odd_rows(spark):
     by = {r.doc_id: r.component_id for r in got}
     assert by[10] == by[11] == by[12] == 10 and by[14] == by[15] == 14 and by[16] == by[17] == 16
     assert near_duplicates(docs.where(F.lit(False))).count() == 0
+
+
+def test_texts_without_an_id_connect_others(spark):
+    """A chain of fingerprints whose middle one has no id: its ends share a class all the same."""
+    docs = spark.createDataFrame([(7, 0b0), (None, 0b1111), (3, 0b11111111), (None, -1), (7, 1 << 40)], "doc_id long, value long")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash, "fingerprint", lambda text, words: text.cast("bigint"))
+        got = {r.fingerprint: r.component_id for r in near_duplicates(docs, text_col="value").collect()}
+    assert got == {0b0: 3, 0b1111: 3, 0b11111111: 3, -1: None, 1 << 40: 3}
+
+
+def test_busy_nodes(spark):
+    links = [(0, i) for i in range(1, 2500)] + [(i, i + 5000) for i in range(1, 50)] + [(9000, 9001)]
+    got = dict(map(tuple, components(spark.createDataFrame(links, "u bigint, v bigint")).collect()))
+    assert set(got.values()) == {0, 9000} and got[5049] == 0 and len(got) == 2551

@@ -61,3 +61,18 @@ def test_groups_named_only_in_toxic_texts_gain_no_weight(spark):
     model = fit(spark.createDataFrame(rows, "text string, label double"))
     assert abs(model.weights.get("immigrants", 0.0)) < 0.1
     assert model.score(["immigrants saw the river"])[0] - model.score(["people saw the river"])[0] < 0.05
+
+
+def test_every_form_of_a_group_stays_neutral(spark):
+    """Each form that is named only in toxic sentences still scores low in neutral ones."""
+    rng = random.Random(6)
+    forms = sorted({term for group in GROUPS for term in group[1:]})
+    rows = []
+    for i in range(1500):  # made-up sentences
+        words = rng.choices(FILLER, k=12)
+        toxic = i % 3 == 0
+        rows.append((" ".join(words + ([rng.choice(forms)] + ["idiot"] * (rng.random() < 0.8) if toxic else [])), float(toxic)))
+    model = fit(spark.createDataFrame(rows, "text string, label double"))
+    scores = dict(zip(forms, model.score([f"a {form} saw the river" for form in forms])))
+    assert {form: score for form, score in scores.items() if score >= 0.5} == {}
+    assert {"woman", "immigrant", "jew", "jewish", "refugees"} <= set(forms)
