@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmart.config import new_run_dir
-from segmart.llm.common import numbered, stored
+from segmart.llm.common import ROW, numbered, stored
 from segmart.llm.decontamination import find_passages
 from segmart.llm.mixing import mixed_documents
 from segmart.llm.secrets import mask_secrets, scan_secrets
@@ -33,10 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     of the text decides between equal ids.
     """
     rows = numbered(docs, "near_duplicate_documents")
-    first = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
-    kept = (near_duplicates(rows, "_row").join(rows.select("_row", first.alias("first")), "_row")
-            .groupBy("component_id").agg(F.min("first").getField("_row").alias("_row")))
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), ROW)
+    kept = (near_duplicates(rows, ROW).join(rows.select(ROW, first.alias("first")), ROW)
+            .groupBy("component_id").agg(F.min("first").getField(ROW).alias(ROW)))
+    return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
