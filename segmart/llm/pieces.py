@@ -23,7 +23,7 @@ from segmart.sources.tables import read_table
 
 SPACE = "▁".encode()  # stands for a space in pieces
 BLOCK = 1 << 20  # longer texts are encoded in blocks of about this many bytes
-PIECES = "struct<ids:array<int>,starts:array<int>,ends:array<int>>"
+PIECES = "struct<ids:array<int>,bounds:array<int>>"
 
 
 def default_model() -> str:
@@ -183,16 +183,15 @@ class Encoder:
                                 for i, p in zip(ids, self.plain.encode(normalised.decode(), out_type=str))])
         return ids, lengths
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Piece ids and the first and last byte (exclusive) of each piece in the UTF-8 form of ``text``.
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids, and the places in the UTF-8 form of ``text`` where they begin and end: piece i covers bytes ``bounds[i]`` to ``bounds[i + 1]``.
 
         The space that the model puts before a text has no bytes.  Pieces made from
         one replaced character share it: the last one holds its bytes, the others are empty.
         """
         normalised, origin = self.normalised(text)
         ids, lengths = self.ids(normalised)
-        ends = np.cumsum(lengths)
-        return ids, origin[ends - lengths], origin[ends]
+        return ids, origin[np.append(0, np.cumsum(lengths))]
 
 
 def lists(rows: list[np.ndarray], kind: pa.DataType = pa.int32()) -> pa.ListArray:
@@ -202,11 +201,11 @@ def lists(rows: list[np.ndarray], kind: pa.DataType = pa.int32()) -> pa.ListArra
 
 
 def encode(text: Column, model: str | None = None) -> Column:
-    """``ids``, ``starts`` and ``ends`` of the pieces of every text, exactly as the library encodes it.
+    """``ids`` and ``bounds`` of the pieces of every text, exactly as the library encodes it.
 
-    ``model`` is the path of the model file on the Spark driver.  Starts and ends
-    are byte offsets in the UTF-8 text.  NULL and empty texts have no pieces; texts of any length
-    are encoded whole.
+    ``model`` is the path of the model file on the Spark driver.  Piece i covers
+    the bytes from ``bounds[i]`` to ``bounds[i + 1]`` of the UTF-8 text.  NULL and
+    empty texts have no pieces; texts of any length are encoded whole.
     """
     encoder = Encoder(read_file(model or default_model()))  # built once and sent to the tasks
 
@@ -215,8 +214,7 @@ def encode(text: Column, model: str | None = None) -> Column:
         for batch in batches:
             for texts in bounded_slices(batch):
                 found = [encoder.encode(t or "") for t in texts.to_pylist()]
-                yield pa.StructArray.from_arrays([lists([row[i] for row in found]) for i in range(3)],
-                                                 names=["ids", "starts", "ends"])
+                yield pa.StructArray.from_arrays([lists(column) for column in zip(*found)], names=["ids", "bounds"])
 
     return pieces(text.cast("string"))
 
@@ -229,7 +227,7 @@ def decode(ids: Column, model: str | None = None) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in bounded_slices(batch):
-                yield pa.array([processor.decode(row or []) for row in rows.to_pylist()], pa.string())
+                yield pa.array(processor.decode([row or [] for row in rows.to_pylist()], num_threads=1), pa.string())
 
     return texts(ids)
 
@@ -245,4 +243,4 @@ def document_pieces(spark: SparkSession, base_dir: str, model: str | None = None
         "doc_id", F.size("pieces.ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("pieces.ids"), model), 256).alias("decoded_sha256"),
-        F.coalesce(F.try_element_at("pieces.ends", F.lit(-1)), F.lit(0)).cast("bigint").alias("n_bytes"))
+        F.element_at("pieces.bounds", -1).cast("bigint").alias("n_bytes"))

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -33,18 +34,17 @@ def test_ids_are_those_of_the_library(rule, squeeze):
     pick = random.Random(7)
     for _ in range(1500):
         text = "".join(pick.choices(PARTS, k=pick.randint(0, 12)))
-        ids, starts, ends = own.encode(text)
+        ids, bounds = own.encode(text)
         assert ids.tolist() == library.encode(text), text
-        assert (starts <= ends).all() and (starts[1:] >= ends[:-1]).all()
-        assert not len(ends) or ends[-1] <= len(text.encode())
+        assert len(bounds) == len(ids) + 1 and (np.diff(bounds) >= 0).all() and bounds[-1] <= len(text.encode())
 
 
 def test_spans_give_the_source_of_each_piece():
     own = Encoder(model_with("nmt_nfkc", 0))
     text = "ﬁne Ⅳ  日本 ét"
-    ids, starts, ends = own.encode(text)
+    ids, bounds = own.encode(text)
     source = text.encode()
-    spans = [source[s:e].decode() for s, e in zip(starts, ends)]
+    spans = [source[start:end].decode() for start, end in zip(bounds, bounds[1:])]
     assert "".join(spans) == text
     assert dict(zip(map(own.plain.id_to_piece, ids.tolist()), spans))["▁IV"] == " Ⅳ"
 
