@@ -18,8 +18,9 @@ from segmart.operators.dedup import (
     read_merged,
     upsert_batch,
 )
+from segmart.operators.drift import drift, monthly_sketches
 from segmart.operators.profile import ieee_gt, measure_profile
-from segmart.sources.tables import read_table
+from segmart.sources.tables import read_table, store
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +110,12 @@ def table_measure_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 QUANTILES = [0.5, 0.9, 0.99]
 
 
+def measure_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each measure's values shift from month to month, from stored sketches of the months alone."""
+    dump = read_table(spark, base_dir, "product_dump")
+    return drift(store(monthly_sketches(dump, "created_t", MEASURES), "monthly_sketches"))
+
+
 def approx_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of each dump measure's finite values.
 
