@@ -44,8 +44,8 @@ def sample_rows(df: DataFrame, key: str, rows: int, seed: int = 42) -> DataFrame
     return df.orderBy(F.xxhash64(F.col(key), F.lit(seed)), F.col(key)).limit(rows)
 
 
-def bounded_slices(column: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
-    """An Arrow column in slices of consecutive rows with about ``size`` bytes each, or a single larger row."""
+def bounded_slices(column: pa.Array, size: int) -> Iterator[pa.Array]:
+    """An Arrow column in slices of consecutive rows with about ``size`` bytes or list elements each, or a single larger row."""
     offsets = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, column.offset * 4) if len(column) else [0]
     start = 0
     while start < len(column):

@@ -212,7 +212,7 @@ def encode(text: Column, model: str | None = None) -> Column:
     @F.arrow_udf(PIECES)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in bounded_slices(batch):
+            for texts in bounded_slices(batch, 1 << 20):
                 found = [encoder.encode(t or "") for t in texts.to_pylist()]
                 yield pa.StructArray.from_arrays([lists(column) for column in zip(*found)], names=["ids", "bounds"])
 
@@ -226,7 +226,7 @@ def decode(ids: Column, model: str | None = None) -> Column:
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in bounded_slices(batch):
+            for rows in bounded_slices(batch, 1 << 18):
                 yield pa.array(processor.decode([row or [] for row in rows.to_pylist()], num_threads=1), pa.string())
 
     return texts(ids)
