@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from segmart.config import MEASURES, new_run_dir
 from segmart.functions.columns import finite_or_null, is_finite
+from segmart.functions.text import normalized_tokens
 from segmart.operators.dedup import (
     filled_floats,
     key_violations as _key_violations,
@@ -19,7 +20,9 @@ from segmart.operators.dedup import (
     upsert_batch,
 )
 from segmart.operators.drift import drift, monthly_sketches
+from segmart.operators.imputation import impute
 from segmart.operators.profile import ieee_gt, measure_profile
+from segmart.operators.similarity import similar_groups
 from segmart.sources.tables import read_table, store
 
 log = logging.getLogger(__name__)
@@ -116,6 +119,18 @@ def measure_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return drift(store(monthly_sketches(dump, "created_t", MEASURES), "monthly_sketches"))
 
 
+def similar_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of products whose names and brands are so alike that they may be one product, entered several times."""
+    named = read_table(spark, base_dir, "product_dump").where(F.size(normalized_tokens("product_name")) > 0)
+    title = F.concat_ws(" ", "product_name", "brands")
+    return similar_groups(named.select(product_key(F.col("code")).alias("code"), normalized_tokens(title).alias("words")))
+
+
+def impute_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dump's measures with missing ones estimated from the product's other measures."""
+    return impute(read_table(spark, base_dir, "product_dump").select("code", *MEASURES), MEASURES)
+
+
 def approx_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of each dump measure's finite values.
 
