@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmart.llm.common import sample_rows, stored
-from segmart.llm.components import components, smallest_ids
+from segmart.operators.components import components, smallest_ids
 from segmart.operators.joins import attach_small
 from segmart.sources.tables import read_table
 
