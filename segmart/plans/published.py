@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmart.config import MEASURES, new_run_dir
 from segmart.functions.columns import finite_or_null
-from segmart.operators import runs
+from segmart.operators import density, runs
 from segmart.operators.asof import as_of
 from segmart.operators.dedup import product_key
 from segmart.operators.matching import stable_labels
@@ -152,6 +152,12 @@ def cluster_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.on_plane(_latest_points(spark, base_dir), "features").select("id", "prediction", "x", "y")
 
 
+def dense_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The regions where points crowd together on the cluster map, to compare with the labels of the latest run."""
+    places = store(cluster_map(spark, base_dir), "cluster_map")
+    return places.select("id", "prediction").join(density.dense_regions(places), "id")
+
+
 def stable_cluster_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every run's labels with numbers that stay the same from run to run."""
     return stable_labels(_assignments(spark, base_dir))
