@@ -133,7 +133,8 @@ def near_fingerprints(prints: DataFrame, distance: int, sample: int = 2000) -> D
     probes = rows.select(F.col("node").alias("v"), F.col("fingerprint").alias("g"), F.inline(flips)).select(
         "v", "g", "part", F.col("g").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip")).alias("key"))
     close = F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= distance
-    return index.join(probes, ["part", "key"]).where((F.col("f") < F.col("g")) & close).select("u", "v")
+    # Spark's size estimate leaves out how many probes a row makes; without the hint it may broadcast them all.
+    return index.join(probes.hint("merge"), ["part", "key"]).where((F.col("f") < F.col("g")) & close).select("u", "v")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

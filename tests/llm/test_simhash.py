@@ -55,6 +55,12 @@ def test_every_near_pair_is_found(spark):
         assert got == {(i, j) for i, x in rows for j, y in rows[i + 1:] if ((x ^ y) % 2**64).bit_count() <= distance}
 
 
+def test_probes_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(1, 5), (2, 7)], "node bigint, fingerprint bigint")
+    plan = near_fingerprints(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_group_copies_and_odd_rows(spark):
     rng = np.random.default_rng(5)
     words = [f"w{i}" for i in rng.integers(0, 5000, 3000)]
