@@ -20,6 +20,16 @@ def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(apart, 0)
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each point's nearest centre and the squared distance to it, in memory for a million distances."""
+    near, apart = np.empty(len(points), np.int64), np.empty(len(points))
+    rows = max(1, 1_000_000 // len(centres))
+    for start in range(0, len(points), rows):
+        block = _squares(points[start:start + rows], centres)
+        near[start:start + rows], apart[start:start + rows] = block.argmin(1), block.min(1)
+    return near, apart
+
+
 def _pick(points: np.ndarray, weights: np.ndarray, size: int, steps: int, rng: np.random.Generator) -> np.ndarray:
     """Up to ``size`` of the points, far ones likelier, chosen in ``steps`` draws; fewer only if the rest are copies."""
     chosen = [int(rng.choice(len(points), p=weights / weights.sum()))]
@@ -29,7 +39,7 @@ def _pick(points: np.ndarray, weights: np.ndarray, size: int, steps: int, rng: n
         n = min(-(-size // steps), size - len(chosen), int((far > 0).sum()))
         new = rng.choice(len(points), n, replace=False, p=far / far.sum())
         chosen.extend(new)
-        apart = np.minimum(apart, _squares(points, points[new]).min(1))
+        apart = np.minimum(apart, _nearest(points, points[new])[1])
         apart[new] = 0
     return np.array(chosen)
 
@@ -43,7 +53,7 @@ def condense(points: np.ndarray, weights: np.ndarray, spread: np.ndarray, size:
         return points, weights, spread
     middle = np.average(points, axis=0, weights=weights)
     points = points - middle
-    near = _squares(points, points[_pick(points, weights, size, 16, rng)]).argmin(1)
+    near, _ = _nearest(points, points[_pick(points, weights, size, 16, rng)])
     _, near = np.unique(near, return_inverse=True)
     total = np.bincount(near, weights)
     means = np.stack([np.bincount(near, weights * column) / total for column in points.T], 1)

@@ -1,4 +1,5 @@
 import statistics
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -20,6 +21,16 @@ def test_condensed_points_keep_weight_mean_and_total_spread():
     assert around == pytest.approx((w * ((x - mean) ** 2).sum(1)).sum())
 
 
+def test_condensing_takes_little_memory():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(12_000, 11))
+    tracemalloc.start()
+    condense(x, np.ones(12_000), np.zeros(12_000), 2000, rng)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+
+
 def test_few_distinct_points_are_kept_exactly(spark):
     rows = [([float(i % 3), 1.0],) for i in range(90)]
     summary = summarise(spark.createDataFrame(rows, "features array<double>").repartition(40), merged=3)
