@@ -99,7 +99,7 @@ def plan_parts(sample: np.ndarray, rows: int, distance: int) -> list[tuple[int,
     for parts in range(1, distance + 2):
         groups, costs = group_bits(bits, parts), []
         for group in groups:
-            b = bits[:, group]
+            b = bits[:, group].astype(np.float32)  # exact for these counts
             apart = np.rint(b @ (1 - b).T + (1 - b) @ b.T)
             cost = [0.0]
             for t in range(distance + 1):

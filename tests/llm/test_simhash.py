@@ -56,7 +56,7 @@ def test_every_near_pair_is_found(spark):
 
 
 def test_probes_are_never_broadcast(spark):
-    prints = spark.createDataFrame([(1, 5), (2, 7)], "node bigint, fingerprint bigint")
+    prints = spark.range(9).select(F.col("id").alias("node"), F.col("id").alias("fingerprint"))
     plan = near_fingerprints(prints, 4)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
