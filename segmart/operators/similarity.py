@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmart.operators.components import components
-from segmart.operators.joins import attach_small
 from segmart.sources.tables import store
 
 # Longest set whose shared subsets are listed in full.
 SHORT = 10
+# Keys on more rows than this are few, so what is joined to them is sent to all tasks.
+BUSY = 100_000
 
 
 def needed_overlap(n: int, m: int, least: Fraction) -> int:
@@ -37,6 +38,13 @@ def shared_subsets(words: list[str], least: Fraction) -> Iterator[tuple[int, int
                 yield min(n, m), max(n, m), " ".join(subset)
 
 
+def _attach_counts(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """Join ``counts``, which has the number ``n`` of ``rows`` per ``key``; the rows of a busy key stay where they are."""
+    busy = F.col("n") > BUSY
+    few = F.broadcast(counts.where(busy))
+    return rows.join(few, key).unionByName(rows.join(few, key, "left_anti").join(counts.where(~busy), key))
+
+
 def _short_links(sets: DataFrame, least: Fraction) -> DataFrame:
     """Links between similar short sets: all sets that share a subset hang on the least of them.
 
@@ -51,7 +59,7 @@ def _short_links(sets: DataFrame, least: Fraction) -> DataFrame:
                                    columns=["small", "large", "subset", "size", "node"])
 
     members = store(sets.where(F.size("words") <= SHORT).select("node", "words").mapInPandas(
-        subsets, "small int, large int, subset string, size int, node string"), "word_subsets")
+        subsets, "small int, large int, subset string, size int, node bigint"), "word_subsets")
     key = ["small", "large", "subset"]
     heads = members.groupBy(*key).agg(F.min("node").alias("head"), F.max("node").alias("last"),
                                       F.min("size").alias("least_size"), F.max("size").alias("greatest_size"))
@@ -69,7 +77,7 @@ def _long_links(sets: DataFrame, least: Fraction) -> DataFrame:
     sets = sets.where(size >= ceil(least * (SHORT + 1)))
     each = sets.select("node", F.explode("words").alias("word"))
     counts = each.groupBy("word").agg(F.count("*").alias("n"))
-    by_rarity = attach_small(each, counts, ["word"], salt_by=["node"]).groupBy("node").agg(
+    by_rarity = _attach_counts(each, counts, "word").groupBy("node").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("n", "word"))), lambda w: w["word"]).alias("words"))
     rare = F.slice("words", 1, (size - F.ceil(size * float(least) - 1e-9) + 2).cast("int"))
     pairs = F.flatten(F.transform(rare, lambda a, i: F.transform(F.slice(rare, i + 2, F.size(rare)), lambda b: F.struct(
@@ -93,15 +101,17 @@ def similar_groups(titles: DataFrame, least: Fraction = Fraction(3, 4)) -> DataF
     """
     if not Fraction(1, 2) < least <= 1:
         raise ValueError(f"the least similarity must be over 1/2 and at most 1, got {least}")
-    # Nodes of codes sort before those of titles, so the least node of a group names its smallest code.
-    words = F.array_sort(F.array_distinct("words"))
-    known = store(titles.where("code IS NOT NULL AND size(words) > 0").select(
-        F.concat(F.lit("0"), "code").alias("code"), words.alias("words"),
-        F.concat(F.lit("1"), F.sha2(F.concat_ws(" ", words), 256)).alias("node")).distinct(), "titles")
-    sets = known.select("node", "words").dropDuplicates(["node"])
-    links = known.select(F.col("node").alias("u"), F.col("code").alias("v"))
-    grouped = store(components(links.union(_short_links(sets, least)).union(_long_links(sets, least)))
-                    .where("node < '1'"), "similar_groups")
-    sizes = grouped.groupBy("component_id").agg(F.count("*").alias("n_products")).where("n_products > 1")
-    return attach_small(grouped, sizes, ["component_id"], salt_by=["node"]).select(
-        F.substring("node", 2, 1 << 30).alias("code"), F.substring("component_id", 2, 1 << 30).alias("group_code"), "n_products")
+    rows = store(titles.where("code IS NOT NULL AND size(words) > 0").select(
+        "code", F.concat_ws(" ", F.array_sort(F.array_distinct("words"))).alias("title")), "titles")
+    # The ids are stored with the titles, so all later steps see the same ones.
+    sets = store(rows.select("title").distinct().withColumn("node", F.monotonically_increasing_id()), "title_sets")
+    known = store(rows.join(sets, "title").select("code", "node"), "titles_of_codes")
+    codes = store(known.groupBy("code").agg(F.min("node").alias("node"), F.max("node").alias("last")), "codes")
+    # Only titles are searched for components: a code adds a link if it has several, and else just follows its title.
+    links = known.withColumnRenamed("node", "u").join(codes.where("node < last"), "code").select("u", F.col("node").alias("v"))
+    sets = sets.select("node", F.split("title", " ").alias("words"))
+    linked = components(links.union(_short_links(sets, least)).union(_long_links(sets, least)))
+    grouped = store(codes.join(linked, "node", "left").select(
+        "code", F.coalesce("component_id", "node").alias("component_id")), "similar_groups")
+    sizes = grouped.groupBy("component_id").agg(F.min("code").alias("group_code"), F.count("*").alias("n")).where("n > 1")
+    return _attach_counts(grouped, sizes, "component_id").select("code", "group_code", F.col("n").alias("n_products"))

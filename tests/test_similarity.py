@@ -3,6 +3,7 @@ from fractions import Fraction
 
 import pytest
 
+from segmart.operators import similarity
 from segmart.operators.similarity import similar_groups
 
 
@@ -36,3 +37,23 @@ def test_groups_equal_those_of_all_pairs(spark, least):
 
 def test_no_titles_give_no_groups(spark):
     assert similar_groups(spark.createDataFrame([], "code string, words array<string>")).count() == 0
+
+
+def test_only_links_between_titles_are_searched_for_components(spark, monkeypatch):
+    searched, search = [], similarity.components
+    monkeypatch.setattr(similarity, "components", lambda links: searched.append(links.distinct().count()) or search(links))
+    names = ["green tea", "black tea with milk", "black tea with milk sugar", "rye bread"]
+    titles = [(f"{i:03d}", names[i % 4].split()) for i in range(200)] + [("000", ["rye", "bread"])]
+    got = similar_groups(spark.createDataFrame(titles, "code string, words array<string>"))
+    assert {tuple(r) for r in got.collect()} == brute_force(titles, Fraction(3, 4))
+    assert searched[0] <= 2 * len(names)
+
+
+def test_busy_words_and_groups_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BUSY", 5)
+    common = [f"c{i}" for i in range(10)]
+    titles = [(f"{i:03d}", [*common, f"w{i}", f"w{i // 2}"]) for i in range(20)]
+    titles += [(f"s{i}", ["pair", f"p{i // 2}"]) for i in range(6)]
+    got = similar_groups(spark.createDataFrame(titles, "code string, words array<string>"))
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == brute_force(titles, Fraction(3, 4))
